@@ -1,0 +1,32 @@
+"""Join helpers.
+
+Master data and per-file facts are small next to the feeds, but their size is not
+fixed: locations grow with campuses and file facts with days. A side is broadcast
+only after a bounded count proves it small; beyond the bound the join shuffles, and
+adaptive execution splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast. A session may lower or raise it.
+BROADCAST_MAX_ROWS_CONF = "feedwright.broadcast.maxRows"
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; counts at most max_rows + 1 rows."""
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
+
+
+def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when a bounded count shows it is small; otherwise unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
