@@ -85,7 +85,7 @@ def title_date(line) -> Column:
     """
     t = F.btrim(F.trim(_col(line)), F.lit('"'))
     piece = F.get(F.split(t, " - "), 1)
-    return F.try_to_date(piece, F.lit("MMMM d, yyyy"))
+    return F.try_to_date(piece, "MMMM d, yyyy")
 
 
 def fiscal_week_start(ts, weekday: str = "THU", hour: int = 4) -> Column:
