@@ -1,7 +1,11 @@
 """Facts read from landed file names such as ``kiosk_sales_C000123_2026_10_05.json``.
 
 A name is ``<feed prefix>_<subject>_YYYY_MM_DD.<ext>``; the subject is a campus code
-or, for dining-hall reports, a location id.
+or, for dining-hall reports, a location id. The file date is the last three '_' parts
+of the name without its last extension (so ``..._2026_10_11.csv.part`` has no date).
+
+Names are taken apart with plain string functions (no backtracking patterns), so
+parsing stays cheap even where it runs on every row.
 """
 
 from __future__ import annotations
@@ -30,25 +34,24 @@ def _col(c) -> Column:
 
 def base_name(c) -> Column:
     """File name without any folder."""
-    return F.regexp_extract(_col(c), r"([^/]*)$", 1)
+    return F.substring_index(_col(c), "/", -1)
 
 
 def stem(c) -> Column:
     """File name without folder and without its last extension."""
-    return F.regexp_replace(base_name(c), r"\.[^.]*$", "")
+    name = base_name(c)
+    extension = F.substring_index(name, ".", -1)
+    return F.when(F.instr(name, ".") > 0, F.left(name, F.length(name) - F.length(extension) - 1)).otherwise(name)
 
 
-def _stem_parts(c) -> Column:
-    return F.split(stem(c), "_")
+def _date_tail(c) -> Column:
+    """The last three '_' parts of the stem, still joined by '_' (the whole stem with fewer parts)."""
+    return F.substring_index(stem(c), "_", -3)
 
 
 def file_date_text(c) -> Column:
-    """Last three '_' parts of the stem joined with '-', unvalidated (NULL with fewer parts)."""
-    parts = _stem_parts(c)
-    return F.when(
-        F.size(parts) >= 3,
-        F.concat_ws("-", F.element_at(parts, -3), F.element_at(parts, -2), F.element_at(parts, -1)),
-    )
+    """Last three '_' parts of the stem joined with '-', unvalidated."""
+    return F.translate(_date_tail(c), "_", "-")
 
 
 def file_date(c) -> Column:
@@ -59,9 +62,12 @@ def file_date(c) -> Column:
 
 def subject(c, prefix: str) -> Column:
     """The part between ``<prefix>_`` and the date, e.g. the campus code; NULL if the name has another shape."""
-    pattern = "^" + prefix + r"_(.+)_[^_]*_[^_]*_[^_]*$"
-    value = F.regexp_extract(stem(c), pattern, 1)
-    return F.when(value != "", value)
+    s = stem(c)
+    head = prefix + "_"
+    rest = F.substring(s, len(head) + 1, 1 << 20)
+    value = F.left(rest, F.length(rest) - F.length(_date_tail(c)) - 1)
+    has_shape = s.startswith(head) & (F.size(F.split(rest, "_")) >= 4)
+    return F.when(has_shape & (value != ""), value)
 
 
 def campus_code(c, feed: str) -> Column:

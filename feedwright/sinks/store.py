@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.operators.joins import small_side
 from feedwright.session import checkpoint_root, scratch_folder
 
 
@@ -67,6 +68,29 @@ class TableStore:
         )
         return self.read(name)
 
+    def merge_partitions(
+        self,
+        batch: DataFrame,
+        name: str,
+        partition_by: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Fold ``batch`` into only the partitions it touches; other partitions are not read or written.
+
+        ``merge`` folds old and new rows of the touched partitions by key and must keep the
+        partition columns. The result is checkpointed before the partitions are replaced,
+        so replaying a batch after a failure gives the same table.
+        """
+        if self.exists(name):
+            touched = batch.select(*partition_by).distinct()
+            existing = self.read(name).join(small_side(touched), list(partition_by), "left_semi")
+            combined = existing.unionByName(batch)
+        else:
+            combined = batch
+        checkpoint_root(self.spark)
+        merged = merge(combined).checkpoint(eager=True)
+        return self.replace_partitions(merged, name, partition_by)
+
     def upsert(
         self,
         batch: DataFrame,

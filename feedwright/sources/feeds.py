@@ -16,30 +16,33 @@ from feedwright.sources.tables import read_table
 
 
 def snapshot_files(orders: DataFrame, feed: str = "retail_orders") -> DataFrame:
-    """One row per landed snapshot file: source_file, campus_code, snapshot_date.
+    """One row per landed snapshot file: source_file, campus_code, snapshot_date, rows.
 
     Only the file-name column is scanned and it is reduced map-side, so the result
-    has one row per file however many rows the files hold.
+    has one row per file however many rows the files hold, and names are parsed once
+    per file. (Counting rows keeps the per-file step: a bare distinct would be folded
+    into the later maximum and the names parsed on every row.)
     """
     return (
-        orders.select("source_file")
-        .distinct()
+        orders.groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("rows"))
         .select(
             "source_file",
             files.campus_code("source_file", feed).alias("campus_code"),
             files.file_date("source_file").alias("snapshot_date"),
+            "rows",
         )
     )
 
 
 def newest_snapshot_files(orders: DataFrame, feed: str = "retail_orders") -> DataFrame:
-    """Per campus, the snapshot file with the greatest file-name date (ties: greatest name)."""
+    """Per campus, the snapshot file with the greatest file-name date (ties: greatest name), with its rows."""
     newest = (
         snapshot_files(orders, feed)
         .groupBy("campus_code")
-        .agg(F.max(F.struct("snapshot_date", "source_file")).alias("newest"))
+        .agg(F.max(F.struct("snapshot_date", "source_file", "rows")).alias("newest"))
     )
-    return newest.select("campus_code", "newest.snapshot_date", "newest.source_file")
+    return newest.select("campus_code", "newest.snapshot_date", "newest.source_file", "newest.rows")
 
 
 def latest_snapshots(orders: DataFrame, feed: str = "retail_orders") -> DataFrame:
