@@ -118,11 +118,11 @@ def stream_kiosk_ingest(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def _once_fold(rows: DataFrame) -> DataFrame:
-    """One row per transaction: earliest time, greatest amount, kiosk id of the earliest copy."""
+    """One row per transaction: earliest time, greatest amount, kiosk id of the earliest copy (non-NULL first)."""
     best = rows.groupBy("bucket", "transaction_id").agg(
         F.min("ts").alias("ts"),
         F.max("amount").alias("amount"),
-        F.min_by("kiosk_id", F.struct("ts", "kiosk_id")).alias("kiosk_id"),
+        F.min_by("kiosk_id", F.struct("ts", F.col("kiosk_id").isNull(), "kiosk_id")).alias("kiosk_id"),
     )
     return best.select("bucket", "transaction_id", "ts", "amount", "kiosk_id")
 

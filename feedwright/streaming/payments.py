@@ -2,11 +2,11 @@
 
 Each micro-batch is applied with ``foreachBatch``:
 
-1. events are merged into ``payment_events_seen`` (one row per event id, so a
-   redelivered event counts once), partitioned by a hash bucket of the intent id;
-2. the status of every intent in the touched buckets is recomputed from the seen
-   events: the event with the greatest ``created`` (ties: greatest id) gives the last
-   type and status, and distinct event ids give the count.
+1. events are merged into ``payment_events_seen``, one row per event id (so a
+   redelivered event counts once), partitioned by a hash bucket of the event id;
+2. the status of every intent the batch touched is recomputed from its seen events
+   and replaces that intent's row: the event with the greatest ``created`` (ties:
+   greatest id) gives the last type and status, and distinct event ids give the count.
 
 Step 2 reads only what step 1 wrote, so replaying a batch after a failure, or events
 arriving after later ones, still give the status by ``created``.
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions import payments as pay
-from feedwright.operators.joins import small_side
 from feedwright.session import scratch_folder
 from feedwright.sinks.store import TableStore
 from feedwright.sources.tables import table_path
@@ -38,8 +37,33 @@ def _seen_fold(rows: DataFrame) -> DataFrame:
     return best.select("bucket", "id", "e.intent_id", "e.created", "e.type", "e.status", "e.order_id")
 
 
+def _status_of(events: DataFrame) -> DataFrame:
+    """One row per intent from its distinct events."""
+    last = F.max(F.struct("created", "id", "type", "status", "order_id"))
+    status = events.groupBy("intent_id").agg(last.alias("l"), F.count(F.lit(1)).alias("event_count"))
+    return status.select(
+        "intent_id",
+        F.col("l.type").alias("last_event_type"),
+        F.col("l.status").alias("last_status"),
+        F.col("l.created").alias("last_created"),
+        "event_count",
+        F.col("l.order_id").alias("order_id"),
+    )
+
+
+def _replace_rows(rows: DataFrame) -> DataFrame:
+    """Keep the newest computation per intent (the batch's rows carry ``fresh``)."""
+    best = rows.groupBy("bucket", "intent_id").agg(
+        F.max(F.struct("fresh", "last_event_type", "last_status", "last_created", "event_count", "order_id")).alias("r")
+    )
+    return best.select(
+        "bucket", "intent_id", "r.last_event_type", "r.last_status", "r.last_created", "r.event_count", "r.order_id",
+        F.lit(False).alias("fresh"),
+    )
+
+
 def apply_status_batch(store: TableStore, batch: DataFrame) -> None:
-    """Merge one micro-batch of events and refresh the status of intents in the touched buckets."""
+    """Merge one micro-batch of events and refresh the status of the intents it touched."""
     if batch.isEmpty():
         return
     events = pay.with_struct_payload(batch).select(
@@ -51,22 +75,12 @@ def apply_status_batch(store: TableStore, batch: DataFrame) -> None:
         pay.metadata("order_id").alias("order_id"),
     )
     events = events.where(F.col("intent_id").isNotNull() & F.col("id").isNotNull())
-    events = events.withColumn("bucket", F.pmod(F.xxhash64("intent_id"), F.lit(BUCKETS)).cast("int"))
+    events = events.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int"))
     seen = store.merge_partitions(_seen_fold(events), "payment_events_seen", ["bucket"], _seen_fold)
-    touched = events.select("bucket").distinct()
-    in_touched = seen.join(small_side(touched), "bucket", "left_semi")
-    last = F.max(F.struct("created", "id", "type", "status", "order_id"))
-    status = in_touched.groupBy("bucket", "intent_id").agg(last.alias("l"), F.count(F.lit(1)).alias("event_count"))
-    status = status.select(
-        "bucket",
-        "intent_id",
-        F.col("l.type").alias("last_event_type"),
-        F.col("l.status").alias("last_status"),
-        F.col("l.created").alias("last_created"),
-        "event_count",
-        F.col("l.order_id").alias("order_id"),
-    )
-    store.replace_partitions(status, "payment_status", ["bucket"])
+    touched = events.select("intent_id").distinct()
+    status = _status_of(seen.join(touched, "intent_id", "left_semi"))
+    status = status.withColumn("bucket", F.pmod(F.xxhash64("intent_id"), F.lit(BUCKETS)).cast("int"))
+    store.merge_partitions(status.withColumn("fresh", F.lit(True)), "payment_status", ["bucket"], _replace_rows)
 
 
 def payment_status(spark: SparkSession, source: str, store: TableStore, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int = 64) -> DataFrame:
