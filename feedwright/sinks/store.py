@@ -109,3 +109,19 @@ class TableStore:
         checkpoint_root(self.spark)
         merged = merge(combined).checkpoint(eager=True)
         return self.overwrite(merged, name)
+
+
+def materialize(store: TableStore, df: DataFrame, name: str, kind: str = "table") -> DataFrame:
+    """Keep ``df`` under ``name``: written as a table of the store, or as a session view.
+
+    Either way ``name`` is also registered as a temporary view, so SQL and later jobs can
+    refer to it; a view is recomputed on every use, a table is read back.
+    """
+    if kind == "table":
+        out = store.overwrite(df, name)
+    elif kind == "view":
+        out = df
+    else:
+        raise ValueError(f"unknown kind {kind!r}; use 'table' or 'view'")
+    out.createOrReplaceTempView(name)
+    return out
