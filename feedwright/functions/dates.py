@@ -16,10 +16,11 @@ def _col(c) -> Column:
 
 
 # The three order-date shapes, tried in this order: month first with '/', month first with '-', ISO.
+# Each is fixed-width, so the parts are read by position once the shape matches.
 ORDER_DATE_SHAPES = (
-    (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "mdy"),
-    (r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$", "mdy"),
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", "ymd"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "mdy"),
+    (r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$", "mdy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "ymd"),
 )
 
 # ISO date-time: 'T' or one space, optional fraction, optional 'Z' or +hh:mm / -hh:mm.
@@ -33,10 +34,6 @@ DATE_FORMAT_LABELS = (
 )
 
 
-def _iso_date(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws("-", year, month, day).try_cast("date")
-
-
 def order_day(c) -> Column:
     """Calendar day of an order-date text: MM/dd/yyyy, else MM-dd-yyyy, else yyyy-MM-dd.
 
@@ -44,10 +41,11 @@ def order_day(c) -> Column:
     date must exist; otherwise NULL.
     """
     t = F.trim(_col(c))
+    month_first = F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 1, 2), F.lit("-"), F.substring(t, 4, 2))
     out = None
     for pattern, order in ORDER_DATE_SHAPES:
-        g = [F.regexp_extract(t, pattern, i) for i in (1, 2, 3)]
-        parsed = _iso_date(g[2], g[0], g[1]) if order == "mdy" else _iso_date(g[0], g[1], g[2])
+        iso = month_first if order == "mdy" else t
+        parsed = iso.try_cast("date")
         out = F.when(t.rlike(pattern), parsed) if out is None else out.when(t.rlike(pattern), parsed)
     return out.cast("date")
 

@@ -59,9 +59,15 @@ class TableStore:
         return self.read(name)
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
-        """Replace only the partitions that ``df`` has rows for; others stay untouched."""
+        """Replace only the partitions that ``df`` has rows for; others stay untouched.
+
+        Rows are rebalanced on the partition columns first: each partition value gets
+        few, full files, and adaptive execution splits a value that holds a large share
+        of the rows over several tasks.
+        """
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))
