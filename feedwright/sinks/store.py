@@ -34,10 +34,13 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """True when the table folder holds data files or partition folders."""
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        if not fs.exists(path):
+            return False
+        return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(path))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -36,9 +36,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "amount" not in plan.split("ReadSchema: ")[1].split("\n")[0]
 
 
-def test_current_orders_filter_by_broadcast_not_shuffle(spark, small_dir):
+def test_current_orders_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(job("orders_null_profile")(spark, small_dir))
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    scan = [line for line in plan.splitlines() if "retail_orders.parquet" in line][0]
+    assert "source_file" in scan.split("PushedFilters: ")[1].split("], ")[0]
+    assert "Join" not in plan
 
 
 def test_broadcast_is_refused_above_the_row_bound(spark, small_dir):
