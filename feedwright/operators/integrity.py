@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.operators.joins import small_side
 
 
 def check_range(start: date | None, end: date | None) -> None:
@@ -46,5 +45,6 @@ def date_gaps(df: DataFrame, column: str, start: date | None = None, end: date |
     spine = date_spine(df, lo, hi, "date")
     present = df.select(F.col(column).alias("date")).where(F.col("date").isNotNull()).distinct()
     present = present.withColumn("_present", F.lit(True))
-    out = spine.join(small_side(present), "date", "left")
+    # Both sides hold one row per day; adaptive execution picks the join.
+    out = spine.join(present, "date", "left")
     return out.select("date", F.when(F.col("_present"), "PRESENT").otherwise("MISSING").alias("status"))

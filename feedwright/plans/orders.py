@@ -131,19 +131,16 @@ def venue_master_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def venue_key_master_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each raw venue spelling to a location: by exact name, by location id, or by key.
+def venue_matches(orders: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each distinct non-NULL venue spelling of ``orders`` with its order count, match type and location.
 
-    The first that applies wins: 'EXACT', 'ID', 'KEY' (the key matches one distinct
-    location name), 'AMBIGUOUS' (several names share the key) or 'NONE'.
+    The first match that applies wins: 'EXACT' (equals a location name), 'ID' (trimmed
+    text equals a location id), 'KEY' (the key matches one distinct location name),
+    'AMBIGUOUS' (several names share the key) or 'NONE'. Spellings are counted first,
+    so only distinct spellings meet the (size-checked) master lookups.
     """
-    locations = read_table(spark, data_dir, "locations").select("location_id", "location_name")
-    venues = (
-        current_orders(spark, data_dir)
-        .where(F.col("venue").isNotNull())
-        .groupBy("venue")
-        .agg(F.count(F.lit(1)).alias("order_count"))
-    )
+    locations = locations.select("location_id", "location_name")
+    venues = orders.where(F.col("venue").isNotNull()).groupBy("venue").agg(F.count(F.lit(1)).alias("order_count"))
     by_name = locations.groupBy(F.col("location_name").alias("venue")).agg(
         F.countDistinct("location_id").alias("_name_ids"), F.min("location_id").alias("_name_id")
     )
@@ -175,6 +172,38 @@ def venue_key_master_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("venue", "order_count", match.alias("match_type"), location.alias("location_id"))
 
 
+def venue_key_master_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match every raw venue spelling to a location by exact name, location id, or normalised key."""
+    return venue_matches(current_orders(spark, data_dir), read_table(spark, data_dir, "locations"))
+
+
+def location_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per location and order day, venue spellings resolved to locations.
+
+    Current order rows (repeats included) are dated by order day and valued by parsed
+    amount; rows without an order day are left out. A spelling resolves through
+    ``venue_matches``; unresolved spellings (and missing venues) form the NULL location.
+    Columns: location_id, location_name, category, date, order_rows, revenue (NULL when
+    no row has an amount).
+    """
+    orders = current_orders(spark, data_dir)
+    locations = read_table(spark, data_dir, "locations")
+    resolved = venue_matches(orders, locations).select("venue", "location_id")
+    days = orders.select("venue", dates.order_day("order_date").alias("date"), money.parse_money("total").alias("amount"))
+    per_venue_day = days.where(F.col("date").isNotNull()).groupBy("venue", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
+    )
+    per_location = (
+        # Both sides are aggregates (venue-days, venues): adaptive execution picks the join.
+        per_venue_day.join(resolved, "venue", "left")
+        .groupBy("location_id", "date")
+        .agg(F.sum("n").cast("bigint").alias("order_rows"), F.sum("amount").cast(money.MONEY).alias("revenue"))
+    )
+    names = locations.groupBy("location_id").agg(F.min("location_name").alias("location_name"), F.min("category").alias("category"))
+    out = per_location.join(small_side(names), "location_id", "left")
+    return out.select("location_id", "location_name", "category", "date", "order_rows", "revenue")
+
+
 def order_plan_master_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per meal-plan id: 'MISSING', 'IN MASTER' or 'NOT IN MASTER'."""
     checked = profile.master_check(

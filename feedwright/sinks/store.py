@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.operators.joins import small_side
+from feedwright.operators.joins import keep_keys, small_side
 from feedwright.session import checkpoint_root, scratch_folder
 
 
@@ -92,7 +92,11 @@ class TableStore:
         """
         if self.exists(name):
             touched = batch.select(*partition_by).distinct()
-            existing = self.read(name).join(small_side(touched), list(partition_by), "left_semi")
+            if len(partition_by) == 1:
+                # A literal filter on the partition column: only touched partitions are listed and read.
+                existing = keep_keys(self.read(name), touched, partition_by[0])
+            else:
+                existing = self.read(name).join(small_side(touched), list(partition_by), "left_semi")
             combined = existing.unionByName(batch)
         else:
             combined = batch
