@@ -3,10 +3,16 @@
 Every profile job runs against the same landed tables and writes its result set to the
 store under ``profiles/<name>``; the returned table lists each result set with its
 row count and location, so a report can pick them up.
+
+The profile jobs are independent, so several are submitted at once from a small thread
+pool (Spark runs jobs from several threads side by side); each job still scans only the
+columns it needs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,16 +58,28 @@ PROFILE_JOBS = {
 }
 
 
+# Profile jobs submitted at the same time; a session may change it.
+PARALLEL_JOBS_CONF = "feedwright.profile.parallelJobs"
+DEFAULT_PARALLEL_JOBS = 4
+
+
 def profile_feeds(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run every profile job, write each result set, and list them with their row counts."""
     store = store or TableStore.for_run(spark, "profile-feeds")
-    listed = None
-    for name, job in PROFILE_JOBS.items():
+    workers = int(spark.conf.get(PARALLEL_JOBS_CONF, None) or DEFAULT_PARALLEL_JOBS)
+
+    def run(item):
+        name, job = item
         written = store.overwrite(job(spark, data_dir), f"profiles/{name}")
-        row = written.agg(
+        return written.agg(
             F.lit(name).alias("profile_name"),
             F.count(F.lit(1)).alias("row_count"),
             F.lit(store.path(f"profiles/{name}")).alias("location"),
         )
-        listed = row if listed is None else listed.unionByName(row)
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        rows = list(pool.map(run, PROFILE_JOBS.items()))
+    listed = rows[0]
+    for row in rows[1:]:
+        listed = listed.unionByName(row)
     return listed
