@@ -44,22 +44,29 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Private checkpoint folders of local sessions that name none, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Folder for checkpoints and job-owned tables, shared by all executors.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local session may run
-    without it; it then gets a fresh private folder. A cluster session without the
-    setting is refused, since a machine-local folder would not survive executor loss.
+    without it; it then gets a fresh private folder for the application. A cluster
+    session without the setting is refused, since a machine-local folder would not
+    survive executor loss.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="feedwright-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            root = tempfile.mkdtemp(prefix="feedwright-ckpt-")
+            _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
