@@ -30,10 +30,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A feed stored in one or two Parquet row groups is read by one or two tasks, and its
+    per-row parsing would then use one or two cores. Such a scan is spread round-robin
+    over the default parallelism; a large table already has more splits than cores and
+    is left as it is. Filters and column pruning still reach the scan.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table; the session is pinned to UTC first."""
+    """One landed table; the session is pinned to UTC first. Feed scans are spread over the cores."""
     prepare(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_scan(df) if name in FEED_TABLES else df
 
 
 def read_tables(spark: SparkSession, data_dir: str, names=ALL_TABLES) -> dict[str, DataFrame]:
