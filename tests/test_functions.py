@@ -139,3 +139,12 @@ def test_fiscal_week_starts_thursday_four_utc(spark):
     )
     out = [r[0] for r in df.select(dates.fiscal_week_start("ts")).collect()]
     assert out == [dt.datetime(2026, 10, 1, 4, 0), dt.datetime(2026, 10, 8, 4, 0), dt.datetime(2026, 10, 8, 4, 0)]
+
+
+def test_safe_divide_gives_null_for_zero(spark):
+    df = spark.createDataFrame([(6, 3), (1, 0), (None, 2)], "a long, b long")
+    assert [r[0] for r in df.select(numbers.safe_divide("a", "b")).collect()] == [2.0, None, None]
+
+
+def test_digits_to_int_for_calories(spark):
+    assert _one_column(spark, ["120", "varies", "007", None], numbers.digits_to_int) == [120, None, 7, None]

@@ -64,3 +64,16 @@ def test_materialize_table_and_view(spark, scratch_dir):
     materialize(store, spark.table("my_first_model").where("id = 1"), "my_second_model", "view")
     assert [r.id for r in spark.table("my_second_model").collect()] == [1]
     assert spark.table("my_first_model").where("id IS NULL").count() == 1
+
+
+def test_append_overwrite_and_replace_partitions(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    day1 = spark.createDataFrame([("a", "2026-10-05"), ("b", "2026-10-05")], "k string, d string")
+    day2 = spark.createDataFrame([("c", "2026-10-06")], "k string, d string")
+    store.append(day1, "t")
+    assert store.append(day1, "t").count() == 4
+    assert store.overwrite(day2, "t").count() == 1
+    store.replace_partitions(day1.unionByName(day2), "p", ["d"])
+    redo = spark.createDataFrame([("z", "2026-10-05")], "k string, d string")
+    out = sorted((r.k, str(r.d)) for r in store.replace_partitions(redo, "p", ["d"]).collect())
+    assert out == [("c", "2026-10-06"), ("z", "2026-10-05")]
