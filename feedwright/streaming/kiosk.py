@@ -65,9 +65,19 @@ def _keep_first_file(rows: DataFrame) -> DataFrame:
 
 
 def apply_ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch: quarantine unparsed times, merge the rest into ``kiosk_transactions``."""
-    if batch.isEmpty():
-        return
+    """Apply one micro-batch: quarantine unparsed times, merge the rest into ``kiosk_transactions``.
+
+    The batch feeds two writes, so it is persisted for the duration of the call.
+    """
+    batch = batch.persist()
+    try:
+        if not batch.isEmpty():
+            _ingest(store, batch, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def _ingest(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     typed = _typed(batch)
     quarantine = typed.where(F.col("ts").isNull()).select(
         "transaction_id",
@@ -128,9 +138,19 @@ def _once_fold(rows: DataFrame) -> DataFrame:
 
 
 def apply_hourly_batch(store: TableStore, batch: DataFrame) -> None:
-    """Merge the batch's transactions, then recount the days whose hours the batch reached."""
-    if batch.isEmpty():
-        return
+    """Merge the batch's transactions, then recount the days whose hours the batch reached.
+
+    The batch is read by several steps, so it is persisted for the duration of the call.
+    """
+    batch = batch.persist()
+    try:
+        if not batch.isEmpty():
+            _hourly(store, batch)
+    finally:
+        batch.unpersist()
+
+
+def _hourly(store: TableStore, batch: DataFrame) -> None:
     rows = _typed(batch).where(F.col("ts").isNotNull()).select(
         _bucket("transaction_id").alias("bucket"),
         "transaction_id",

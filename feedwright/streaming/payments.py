@@ -63,9 +63,19 @@ def _replace_rows(rows: DataFrame) -> DataFrame:
 
 
 def apply_status_batch(store: TableStore, batch: DataFrame) -> None:
-    """Merge one micro-batch of events and refresh the status of the intents it touched."""
-    if batch.isEmpty():
-        return
+    """Merge one micro-batch of events and refresh the status of the intents it touched.
+
+    The batch is read by several steps, so it is persisted for the duration of the call.
+    """
+    batch = batch.persist()
+    try:
+        if not batch.isEmpty():
+            _status(store, batch)
+    finally:
+        batch.unpersist()
+
+
+def _status(store: TableStore, batch: DataFrame) -> None:
     events = pay.with_struct_payload(batch).select(
         "id",
         pay.intent_id().alias("intent_id"),
