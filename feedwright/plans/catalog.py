@@ -50,6 +50,8 @@ def table_inventory(spark: SparkSession, data_dir: str, database: str | None = N
     register_tables(spark, data_dir, database)
     described = []
     for t in spark.catalog.listTables(database):
+        if t.isTemporary:
+            continue
         spark.sql(f"ANALYZE TABLE {database}.{t.name} COMPUTE STATISTICS")
         d = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{t.name} AS JSON")
         described.append(d.select(F.from_json(d.columns[0], _DESCRIBE_SCHEMA).alias("j")).select("j.*"))
