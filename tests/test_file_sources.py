@@ -120,3 +120,19 @@ def test_daily_range_reports_missing_days_and_latest_snapshot(spark, scratch_dir
     assert sorted(r.file_date for r in missing.collect()) == [dt.date(2026, 10, 2), dt.date(2026, 10, 4)]
     with pytest.raises(ValueError):
         file_sources.read_daily(spark, scratch_dir, "kiosk_sales", dt.date(2026, 10, 4), dt.date(2026, 10, 1))
+
+
+def test_csv_split_over_several_partitions_keeps_every_row(spark, scratch_dir):
+    # Made-up export, large enough to be split into several reads.
+    rows = [(f"R{i:05d}", f"{i % 97}.{i % 100:02d}") for i in range(3000)]
+    with open(os.path.join(scratch_dir, "retail_orders_C1_2026_10_01.csv"), "w") as f:
+        f.write("Order export\n\norder_id,total\n")
+        f.writelines(f"{a},{b}\n" for a, b in rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = file_sources.read_csv_raw(spark, os.path.join(scratch_dir, "*.csv"), skip_rows=2)
+        got = sorted((r.order_id, r.total) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted(rows)
