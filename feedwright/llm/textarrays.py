@@ -30,6 +30,11 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all bits (a bijection)."""
     x = x ^ (x >> np.uint64(30))
