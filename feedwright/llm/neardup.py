@@ -2,9 +2,10 @@
 
 Circulant MinHash bands propose pairs and every link is confirmed on the full shingle sets.
 Documents with equal sets are one class from the start. A bucket of many similar texts is not
-expanded into pairs: its members are first compared with one of them, and only members that
-are then still in different components are compared with each other. Links inside a component
-cannot change it, so the components are those of all links.
+expanded into pairs: its members are first compared with one of them. Only members that are
+then still in different components, and that have enough in common with any text at all, are
+compared with each other. Links inside a component cannot change it, so the components are
+those of all links.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ SIMILARITY_PERCENT = 80
 # A pair at a similarity of 0.8 shares no band with a probability of 3 in a million.
 BANDS = 32
 BAND_SIZE = 5
-# Rounds at most in which buckets compare their members with one of them only.
-ROUNDS = 6
+# Rounds in which buckets compare their members with one of them only.
+ROUNDS = 2
 
 
 def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -101,11 +102,20 @@ def open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     return stored(own.join(mixed.where("least < most").select("band"), "band"), "open-buckets")
 
 
-def pairs_apart(rows: DataFrame) -> int:
-    """Pairs of bucket members in different components, counted once per bucket."""
-    sizes = rows.groupBy("band", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    per_band = sizes.groupBy("band").agg((F.pow(F.sum("n"), 2) - F.sum(F.pow("n", F.lit(2)))).alias("pairs"))
-    return int(per_band.agg(F.sum("pairs")).first()[0] or 0) // 2
+def own_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """doc_id and n_own: shingles of each text that none of the other texts has."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column(1)):
+                found = chunk.words()
+                grams, doc = shingles(chunk.hashes(found, lower=True), found.doc, words)
+                ids = batch.column(0).slice(chunk.rows.start, len(chunk)).take(pa.array(doc))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(grams.view(np.int64))], ["doc_id", "shingle"])
+
+    rows = texts.select("doc_id", "text").mapInArrow(explode, "doc_id long, shingle long")
+    once = rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    return once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_own"))
 
 
 def components(found: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -121,28 +131,29 @@ def components(found: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     links = spark.createDataFrame([], "a long, b long")
     for turn in range(ROUNDS + 1):
         rows = open_buckets(members, labels)
-        left = pairs_apart(rows)
-        if not left:
-            break
-        final = turn == ROUNDS or turn > 0 and left <= rows.count()
-        if final:
-            heads = rows
-        else:
-            order = -F.col("company") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-            head = F.min(F.struct(order.alias("order"), "doc_id", "component", "n_shingles")).alias("head")
+        if turn < ROUNDS:
+            rows = rows.withColumn("n_shared", F.col("n_shingles"))
+            order = -F.col("company") if turn == 0 else F.xxhash64("doc_id")
+            head = F.min(F.struct(order.alias("order"), "doc_id", "component", "n_shingles", "n_shared")).alias("head")
             heads = rows.groupBy("band").agg(head).select("band", "head.*")
-        heads = heads.select("band", F.col("doc_id").alias("other"), F.col("component").alias("there"), F.col("n_shingles").alias("n"))
-        # Sets whose sizes differ more than this cannot be similar enough.
-        alike = 100 * F.least("n", "n_shingles") >= percent * F.greatest("n", "n_shingles")
-        apart = rows.join(heads, "band").where((F.col("component") != F.col("there")) & alike)
+        else:
+            # No pair can have more in common than what each shares with any text, which rules out
+            # most of the remaining pairs: edited copies that are just not similar enough.
+            still = texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
+            rows = rows.join(own_shingles(still, words), "doc_id", "left")
+            rows = stored(rows.withColumn("n_shared", F.expr("n_shingles - coalesce(n_own, 0)")), "last-buckets")
+            heads = rows
+        heads = heads.selectExpr("band", "doc_id other", "component there", "n_shingles n", "n_shared shared")
+        most = F.least("n_shared", "shared", "n_shingles", "n")
+        alike = 100 * most >= percent * (F.col("n") + F.col("n_shingles") - most)
+        once = F.lit(True) if turn < ROUNDS else F.col("component") < F.col("there")
+        apart = rows.join(heads, (rows["band"] == heads["band"]) & (F.col("component") != F.col("there")) & alike & once)
         pairs = apart.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         new = stored(confirmed(pairs, texts, words, percent), "links")
         links = links.union(new)
         if not new.isEmpty():
             labels = connected_components(links, "a", "b").select(F.col("vertex").alias("doc_id"), "component")
             labels = stored(labels, "components")
-        if final:
-            break
     return labels
 
 
