@@ -2,9 +2,9 @@
 
 Circulant MinHash bands propose pairs and every link is confirmed on the full shingle sets.
 Documents with equal sets are one class from the start. A bucket of many similar texts is not
-expanded into pairs: its members are first compared with one of them. Only members that are
-then still in different components, and that have enough in common with any text at all, are
-compared with each other. Links inside a component cannot change it, so the components are
+expanded into pairs: its members are first compared with one of them, twice. Only members that
+are then still in different components, and that have enough in common with any text at all,
+are compared with each other. Links inside a component cannot change it, so the components are
 those of all links.
 """
 
@@ -131,20 +131,22 @@ def components(found: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     links = spark.createDataFrame([], "a long, b long")
     for turn in range(ROUNDS + 1):
         rows = open_buckets(members, labels)
-        if turn < ROUNDS:
+        if turn == 1:
+            # Shingles that no other candidate has say how far a text is from its group.
+            still = texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
+            own = stored(own_shingles(still, words), "own-shingles")
+        if turn > 0:
+            rows = rows.join(own, "doc_id", "left").withColumn("n_shared", F.expr("n_shingles - coalesce(n_own, 0)"))
+        else:
             rows = rows.withColumn("n_shared", F.col("n_shingles"))
-            order = -F.col("company") if turn == 0 else F.xxhash64("doc_id")
+        heads = rows
+        if turn < ROUNDS:
+            order = -F.col("company") if turn == 0 else F.expr("n_shingles - n_shared")
             head = F.min(F.struct(order.alias("order"), "doc_id", "component", "n_shingles", "n_shared")).alias("head")
             heads = rows.groupBy("band").agg(head).select("band", "head.*")
-        else:
-            # No pair can have more in common than what each shares with any text, which rules out
-            # most of the remaining pairs: edited copies that are just not similar enough.
-            still = texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
-            rows = rows.join(own_shingles(still, words), "doc_id", "left")
-            rows = stored(rows.withColumn("n_shared", F.expr("n_shingles - coalesce(n_own, 0)")), "last-buckets")
-            heads = rows
         heads = heads.selectExpr("band", "doc_id other", "component there", "n_shingles n", "n_shared shared")
-        most = F.least("n_shared", "shared", "n_shingles", "n")
+        # Two texts have at most in common what each shares with any.
+        most = F.least("n_shared", "shared")
         alike = 100 * most >= percent * (F.col("n") + F.col("n_shingles") - most)
         once = F.lit(True) if turn < ROUNDS else F.col("component") < F.col("there")
         apart = rows.join(heads, (rows["band"] == heads["band"]) & (F.col("component") != F.col("there")) & alike & once)
