@@ -14,15 +14,20 @@ def check_range(start: date | None, end: date | None) -> None:
         raise ValueError(f"start {start} is after end {end}")
 
 
-def in_range(df: DataFrame, column: str, start: date | None, end: date | None) -> DataFrame:
-    """Rows whose ``column`` lies in [start, end]; an open side is unbounded."""
+def range_condition(column: str, start: date | None, end: date | None) -> Column:
+    """Whether ``column`` lies in [start, end]; an open side is unbounded."""
     check_range(start, end)
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col(column) >= F.lit(start))
     if end is not None:
         cond = cond & (F.col(column) <= F.lit(end))
-    return df.where(cond)
+    return cond
+
+
+def in_range(df: DataFrame, column: str, start: date | None, end: date | None) -> DataFrame:
+    """Rows whose ``column`` lies in [start, end]; an open side is unbounded."""
+    return df.where(range_condition(column, start, end))
 
 
 def day_bounds(df: DataFrame, column: str, start: date | None, end: date | None) -> tuple[Column, Column]:
@@ -33,10 +38,16 @@ def day_bounds(df: DataFrame, column: str, start: date | None, end: date | None)
     return lo, hi
 
 
+def days_between(lo: Column, hi: Column) -> Column:
+    """All days from ``lo`` to ``hi`` as an array; NULL when either is, an error when ``lo`` is after ``hi``."""
+    backwards = F.raise_error(F.concat(F.lit("start "), lo.cast("string"), F.lit(" is after end "), hi.cast("string")))
+    return F.when(lo > hi, backwards.cast("array<date>")).otherwise(F.sequence(lo, hi))
+
+
 def date_spine(df: DataFrame, lo: Column, hi: Column, name: str = "date") -> DataFrame:
     """One row per day from ``lo`` to ``hi`` inclusive (none when either is NULL)."""
     spark = df.sparkSession
-    return spark.range(1).select(F.explode(F.sequence(lo, hi)).alias(name))
+    return spark.range(1).select(F.explode(days_between(lo, hi)).alias(name))
 
 
 def date_gaps(df: DataFrame, column: str, start: date | None = None, end: date | None = None) -> DataFrame:

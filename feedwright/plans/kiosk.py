@@ -153,7 +153,15 @@ def dedupe_kiosk_transactions(spark: SparkSession, data_dir: str, store: TableSt
         F.col("source_file").alias("first_file"),
         F.lit(1).cast("bigint").alias("copies"),
     )
-    return store.upsert(_first_copy(rows), "kiosk_sales_dedup", _first_copy)
+    # Counts are kept per file, so a file that is loaded again replaces its own.
+    row = F.min(F.struct("timestamp", "kiosk_id", "venue_name", "total")).alias("_r")
+    per_file = rows.groupBy("transaction_id", "first_file").agg(row, F.sum("copies").alias("copies"))
+
+    def newest(both: DataFrame) -> DataFrame:
+        return both.groupBy("transaction_id", "first_file").agg(F.min("_r").alias("_r"), F.max("copies").alias("copies"))
+
+    held = store.upsert(per_file, "kiosk_sales_copies", newest)
+    return store.overwrite(_first_copy(held.select("transaction_id", "first_file", "_r.*", "copies")), "kiosk_sales_dedup")
 
 
 def transactions_once(kiosk: DataFrame) -> DataFrame:

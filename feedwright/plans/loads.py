@@ -105,7 +105,8 @@ def reload_days(
     for target, feed in DAILY_TARGETS:
         rows = integrity.in_range(_with_file_day(_landed_rows(spark, data_dir, feed)), "file_date", start, end)
         rows = rows.drop("file_date")
-        table = load_daily_feed(store, rows, target)
+        inside = integrity.range_condition("file_date", start, end)
+        table = store.replace_range(_with_file_day(rows), target, "file_date", inside)
         present = integrity.in_range(table, "file_date", start, end).groupBy("file_date").agg(
             F.count(F.lit(1)).alias("rows_present")
         )
@@ -145,7 +146,7 @@ def missing_daily_files(spark: SparkSession, data_dir: str, start: date | None =
         .unionByName(halls.select("subject", F.lit("plan_swipes").alias("feed")))
     )
     # Every subject generates its own days of the range: the expected files themselves.
-    expected = subjects.select("feed", "subject", F.explode(F.sequence(lo, hi)).alias("file_date"))
+    expected = subjects.select("feed", "subject", F.explode(integrity.days_between(lo, hi)).alias("file_date"))
     name = F.when(F.col("feed") == "kiosk_sales", files.expected_file_name("kiosk_sales", "subject", "file_date"))
     name = name.when(F.col("feed") == "payment_events", files.expected_file_name("payment_events", "subject", "file_date"))
     name = name.otherwise(files.expected_file_name("plan_swipes", "subject", "file_date"))

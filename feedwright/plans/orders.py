@@ -7,6 +7,7 @@ All jobs read "current orders": the rows of each campus's newest cumulative snap
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -252,8 +253,8 @@ def order_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = current_orders(spark, data_dir).select("order_id", "source_file", money.parse_money("total").alias("amount"))
     q = ranking.exact_quantiles(rows, "amount", {"q1": 0.25, "q3": 0.75})
     fences = q.select(
-        (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("low"),
-        (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("high"),
+        (F.col("q1") - (F.col("q3") - F.col("q1")) * F.lit(Decimal("1.5"))).alias("low"),
+        (F.col("q3") + (F.col("q3") - F.col("q1")) * F.lit(Decimal("1.5"))).alias("high"),
     )
     low = fences.select("low").scalar()
     high = fences.select("high").scalar()
@@ -275,7 +276,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     customer = text.trim_to_null("customer_id")
     per_campus = orders.groupBy(files.campus_code("source_file", "retail_orders").alias("campus_code")).agg(
         F.count(F.lit(1)).alias("order_rows"),
-        F.hll_sketch_agg(customer, 12).alias("_sketch"),
+        F.hll_sketch_agg(customer, 14).alias("_sketch"),
     )
     return per_campus.select(
         "campus_code", "order_rows", F.hll_sketch_estimate("_sketch").cast("bigint").alias("approx_customers")

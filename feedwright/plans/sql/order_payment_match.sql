@@ -12,8 +12,8 @@ newest AS (
   WHERE rn = 1
 ),
 cur AS (SELECT * FROM retail_orders WHERE source_file IN (SELECT source_file FROM newest)),
-e AS (SELECT DISTINCT ON (id) id, data.object.metadata.order_id AS order_id, type, data.object.amount AS cents FROM payment_events
-      ORDER BY id, order_id NULLS FIRST, type NULLS FIRST, cents NULLS FIRST),
+e AS (SELECT data.object.metadata.order_id AS order_id, id, type, max(data.object.amount) AS cents FROM payment_events
+      GROUP BY ALL),
 p AS (SELECT order_id,
              CAST(coalesce(sum(cents) FILTER (WHERE type = 'payment_intent.succeeded'), 0) AS BIGINT) AS paid_cents,
              CAST(coalesce(sum(cents) FILTER (WHERE type = 'charge.refunded'), 0) AS BIGINT) AS refunded_cents

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright.operators.joins import keep_keys, small_side
 from feedwright.session import checkpoint_root, scratch_folder
@@ -77,6 +78,25 @@ class TableStore:
         )
         return self.read(name)
 
+    def replace_range(self, df: DataFrame, name: str, column: str, inside: Column) -> DataFrame:
+        """Make ``df`` all the rows for which ``inside`` holds; partitions of ``column`` outside stay.
+
+        Usually only the partitions that ``df`` has are written. If the table also holds
+        partitions of the range for which there are no rows any more, it is written anew
+        without them.
+        """
+        if self.exists(name):
+            old = self.read(name)
+            gone = old.where(inside).select(column).distinct().join(df.select(column).distinct(), column, "left_anti")
+            if not gone.isEmpty():
+                checkpoint_root(self.spark)
+                kept = old.where(~F.coalesce(inside, F.lit(False))).unionByName(df).checkpoint(eager=True)
+                self.overwrite(kept, name, [column])
+                return self.read(name) if self.exists(name) else df.limit(0)
+        elif df.isEmpty():
+            return df.limit(0)
+        return self.replace_partitions(df, name, [column])
+
     def merge_partitions(
         self,
         batch: DataFrame,

@@ -20,14 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions import files
+from feedwright.functions.csv import csv_cells
 from feedwright.operators import integrity
 from feedwright.operators.joins import small_side
 from feedwright.session import prepare
 
-# Most columns a CSV file may have; cells past it are ignored.
-MAX_COLUMNS = 64
-_CELLS = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
-
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -48,8 +45,8 @@ def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 
 def _cells(line: Column) -> Column:
-    parsed = F.from_csv(line, _CELLS, {"escape": '"'})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
+    """The line's cells; empty ones are NULL."""
+    return F.transform(csv_cells(line), lambda c: F.when(c != "", c))
 
 
 def read_csv_raw(
@@ -62,13 +59,14 @@ def read_csv_raw(
 
     ``skip_rows`` lines before the header are dropped. Empty cells are NULL, and so are
     cells equal to one of ``null_values`` (none by default, so 'None' stays a value).
-    Columns are the union of all files' header names, in first-seen order; a file
+    Columns are the union of all files' header names, in order of file name; a file
     without a column gives NULL there.
     """
     lines = _numbered_lines(spark, paths)
     headers = lines.where(F.col("_index") == skip_rows).select("source_file", _cells(F.col("text")).alias("_header"))
     names: list[str] = []
-    for row in headers.select(F.filter("_header", lambda h: h.isNotNull()).alias("h")).distinct().collect():
+    distinct = headers.groupBy(F.filter("_header", lambda h: h.isNotNull()).alias("h")).agg(F.min("source_file").alias("first"))
+    for row in distinct.orderBy("first").collect():
         names.extend(n for n in row["h"] if n not in names)
     data = lines.where(F.col("_index").isNull() | (F.col("_index") > skip_rows)).where(F.col("text") != "")
     data = data.withColumn("_c", _cells(F.col("text"))).join(small_side(headers), "source_file")

@@ -128,16 +128,16 @@ def stream_kiosk_ingest(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def _once_fold(rows: DataFrame) -> DataFrame:
-    """One row per transaction: earliest time, greatest amount, kiosk id of the earliest copy (non-NULL first)."""
+    """One row per transaction: earliest time, greatest amount, and the earliest known kiosk id with its time."""
     best = rows.groupBy("bucket", "transaction_id").agg(
         F.min("ts").alias("ts"),
         F.max("amount").alias("amount"),
-        F.min_by("kiosk_id", F.struct("ts", F.col("kiosk_id").isNull(), "kiosk_id")).alias("kiosk_id"),
+        F.min(F.when(F.col("kiosk_ts").isNotNull() & F.col("kiosk_id").isNotNull(), F.struct("kiosk_ts", "kiosk_id"))).alias("at"),
     )
-    return best.select("bucket", "transaction_id", "ts", "amount", "kiosk_id")
+    return best.select("bucket", "transaction_id", "ts", "amount", "at.kiosk_ts", "at.kiosk_id")
 
 
-def apply_hourly_batch(store: TableStore, batch: DataFrame) -> None:
+def apply_hourly_batch(store: TableStore, batch: DataFrame, batch_id: int | None = None) -> None:
     """Merge the batch's transactions, then recount the days whose hours the batch reached.
 
     The batch is read by several steps, so it is persisted for the duration of the call.
@@ -145,36 +145,51 @@ def apply_hourly_batch(store: TableStore, batch: DataFrame) -> None:
     batch = batch.persist()
     try:
         if not batch.isEmpty():
-            _hourly(store, batch)
+            _hourly(store, batch, batch_id)
     finally:
         batch.unpersist()
 
 
-def _hourly(store: TableStore, batch: DataFrame) -> None:
-    rows = _typed(batch).where(F.col("ts").isNotNull()).select(
+def _days_before(store: TableStore, rows: DataFrame, batch_id: int | None) -> DataFrame | None:
+    """Days on which the batch's transactions sat before it is merged.
+
+    They are kept under the batch's id, so a batch that is run again after a crash still knows
+    them although the merge has moved its transactions.
+    """
+    name = f"kiosk_days_before/{batch_id}"
+    if batch_id is not None and store.exists(name):
+        return store.read(name)
+    if not store.exists("kiosk_txn_once"):
+        return None
+    before = store.read("kiosk_txn_once").join(rows.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    before = before.select(dates.utc_day("ts").alias("day")).dropna().distinct()
+    return before.checkpoint(eager=True) if batch_id is None else store.overwrite(before, name)
+
+
+def _hourly(store: TableStore, batch: DataFrame, batch_id: int | None) -> None:
+    rows = _typed(batch).select(
         _bucket("transaction_id").alias("bucket"),
         "transaction_id",
         "ts",
         "amount",
+        F.col("ts").alias("kiosk_ts"),
         F.trim("kiosk_id").alias("kiosk_id"),
     )
-    before = None
-    if store.exists("kiosk_txn_once"):
-        ids = rows.select("transaction_id").distinct()
-        before = store.read("kiosk_txn_once").join(ids, "transaction_id", "left_semi")
-        # Days the batch's transactions sat on before the merge, fixed before the table is rewritten.
-        before = before.select(dates.utc_day("ts").alias("day")).distinct().checkpoint(eager=True)
+    before = _days_before(store, rows, batch_id)
     once = store.merge_partitions(_once_fold(rows), "kiosk_txn_once", ["bucket"], _once_fold)
     days = rows.select(dates.utc_day("ts").alias("day"))
     if before is not None:
         days = days.unionByName(before)
-    days = days.distinct()
+    days = days.dropna().distinct()
     touched = once.withColumn("day", dates.utc_day("ts")).join(days, "day", "left_semi")
     hourly = touched.groupBy("kiosk_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").cast(money.MONEY).alias("revenue"),
     )
-    store.replace_partitions(hourly.withColumn("day", dates.utc_day("hour_start")), "kiosk_hourly", ["day"])
+    hourly = hourly.withColumn("day", dates.utc_day("hour_start"))
+    # A row without transactions stands for each day, so that a day whose last transaction moved is replaced too.
+    marks = days.select(F.lit(0).cast("bigint").alias("transactions"), "day")
+    store.replace_partitions(hourly.unionByName(marks, allowMissingColumns=True), "kiosk_hourly", ["day"])
 
 
 def hourly_kiosk_volume(
@@ -183,13 +198,13 @@ def hourly_kiosk_volume(
     """Run the hourly volume stream over everything landed so far, then return the hourly table."""
     query = (
         kiosk_stream(spark, source, fmt, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_hourly_batch(store, df))
+        .writeStream.foreachBatch(lambda df, batch_id: apply_hourly_batch(store, df, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store.read("kiosk_hourly").select("kiosk_id", "hour_start", "transactions", "revenue")
+    return store.read("kiosk_hourly").where("transactions > 0").select("kiosk_id", "hour_start", "transactions", "revenue")
 
 
 def stream_hourly_kiosk_volume(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

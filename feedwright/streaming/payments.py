@@ -31,10 +31,9 @@ EVENT_SCHEMA = (
 
 
 def _seen_fold(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy("bucket", "id").agg(
-        F.min(F.struct("intent_id", "created", "type", "status", "order_id")).alias("e")
-    )
-    return best.select("bucket", "id", "e.intent_id", "e.created", "e.type", "e.status", "e.order_id")
+    """One row per intent and event id; of copies that differ, the latest counts."""
+    best = rows.groupBy("bucket", "intent_id", "id").agg(F.max(F.struct("created", "type", "status", "order_id")).alias("e"))
+    return best.select("bucket", "id", "intent_id", "e.created", "e.type", "e.status", "e.order_id")
 
 
 def _status_of(events: DataFrame) -> DataFrame:
