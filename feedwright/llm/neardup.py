@@ -139,17 +139,24 @@ def components(found: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             rows = rows.join(own, "doc_id", "left").withColumn("n_shared", F.expr("n_shingles - coalesce(n_own, 0)"))
         else:
             rows = rows.withColumn("n_shared", F.col("n_shingles"))
-        heads = rows
+        if turn == ROUNDS:
+            rows = rows.join(found.select("doc_id", "bands"), "doc_id")
+        heads = rows.withColumnRenamed("bands", "all_bands")
         if turn < ROUNDS:
             order = -F.col("company") if turn == 0 else F.expr("n_shingles - n_shared")
             head = F.min(F.struct(order.alias("order"), "doc_id", "component", "n_shingles", "n_shared")).alias("head")
             heads = rows.groupBy("band").agg(head).select("band", "head.*")
-        heads = heads.selectExpr("band", "doc_id other", "component there", "n_shingles n", "n_shared shared")
+        also = ["all_bands"] if turn == ROUNDS else []
+        heads = heads.selectExpr("band bucket", "doc_id other", "component there", "n_shingles n", "n_shared shared", *also)
         # Two texts have at most in common what each shares with any.
         most = F.least("n_shared", "shared")
         alike = 100 * most >= percent * (F.col("n") + F.col("n_shingles") - most)
-        once = F.lit(True) if turn < ROUNDS else F.col("component") < F.col("there")
-        apart = rows.join(heads, (rows["band"] == heads["band"]) & (F.col("component") != F.col("there")) & alike & once)
+        once = F.lit(True)
+        if turn == ROUNDS:
+            # Of the buckets that two texts share, only the first names the pair.
+            shared = F.array_min(F.array_intersect("bands", "all_bands"))
+            once = (F.col("component") < F.col("there")) & (F.col("band") == shared)
+        apart = rows.join(heads, (F.col("band") == F.col("bucket")) & (F.col("component") != F.col("there")) & alike & once)
         pairs = apart.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         new = stored(confirmed(pairs, texts, words, percent), "links")
         links = links.union(new)
