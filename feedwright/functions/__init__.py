@@ -1,44 +1 @@
-"""Column expressions used by every job; all run inside Spark's generated code (no Python UDFs)."""
-
-from feedwright.functions.dates import (
-    date_format_label,
-    epoch_instant,
-    fiscal_week_start,
-    iso_instant,
-    order_day,
-    title_date,
-    utc_day,
-)
-from feedwright.functions.files import base_name, campus_code, file_date, file_date_text, stem, subject
-from feedwright.functions.money import MONEY, cents_to_dollars, parse_money, plain_decimal
-from feedwright.functions.numbers import digits_to_int, digits_to_long, percent, round_ratio, safe_divide
-from feedwright.functions.text import is_blank, is_missing, trim_to_null, venue_key
-
-__all__ = [
-    "MONEY",
-    "base_name",
-    "campus_code",
-    "cents_to_dollars",
-    "date_format_label",
-    "digits_to_int",
-    "digits_to_long",
-    "epoch_instant",
-    "file_date",
-    "file_date_text",
-    "fiscal_week_start",
-    "is_blank",
-    "is_missing",
-    "iso_instant",
-    "order_day",
-    "parse_money",
-    "percent",
-    "plain_decimal",
-    "round_ratio",
-    "safe_divide",
-    "stem",
-    "subject",
-    "title_date",
-    "trim_to_null",
-    "utc_day",
-    "venue_key",
-]
+"""Column expressions used by every feed job; all run inside Spark's generated code (no Python UDFs)."""

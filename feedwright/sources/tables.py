@@ -47,7 +47,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     return spread_small_scan(df) if name in FEED_TABLES else df
-
-
-def read_tables(spark: SparkSession, data_dir: str, names=ALL_TABLES) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
