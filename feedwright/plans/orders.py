@@ -342,7 +342,7 @@ def quarantine_order_rows(spark: SparkSession, data_dir: str, store: TableStore
     return store.overwrite(quarantined, "quarantine_orders")
 
 
-def _newest_row_per_order(rows: DataFrame) -> DataFrame:
+def newest_row_per_order(rows: DataFrame) -> DataFrame:
     """One row per order id: the row of the newest snapshot holding it (fold used by the upsert)."""
     ranked = F.struct("snapshot_date", "source_file", "order_date", "venue", "total", "customer_id", "meal_plan_id")
     best = rows.groupBy("order_id").agg(F.max(ranked).alias("_best"))
@@ -368,4 +368,4 @@ def upsert_orders(spark: SparkSession, data_dir: str, store: TableStore | None =
     snapshots = read_table(spark, data_dir, "retail_orders").withColumn(
         "snapshot_date", files.file_date("source_file")
     )
-    return store.upsert(_newest_row_per_order(snapshots), "orders_current", _newest_row_per_order)
+    return store.upsert(newest_row_per_order(snapshots), "orders_current", newest_row_per_order)

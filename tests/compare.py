@@ -19,6 +19,7 @@ TABLES = (
     "payment_events",
     "swipe_report_lines",
     "landing_files",
+    "landed_file_text",
 )
 
 
