@@ -8,7 +8,8 @@ vertex carries the smallest id of its component.
 
 Labels are checkpointed each round, which cuts the growing lineage and lets a lost
 executor recompute one round rather than all of them. A hub vertex with millions of
-edges is a hot join key; adaptive execution splits its partition.
+edges is a hot join key; adaptive execution splits its partition. Most vertices may end up
+under one label, so joins on the label look up hot labels apart from the others.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.operators.joins import lookup
+
 
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Columns: vertex, component (smallest vertex id of its component), component_size.
@@ -36,10 +39,10 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
         lowered = labels.join(offers, "vertex", "left").select(
             "vertex", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
+        lowered = lowered.checkpoint(eager=True)
         parent = lowered.select(F.col("vertex").alias("label"), F.col("label").alias("parent_label"))
-        jumped = lowered.join(parent, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("parent_label", "label")).alias("label")
-        )
+        # Labels are vertices themselves, so each has a parent label.
+        jumped = lookup(lowered, parent, "label").select("vertex", F.least("label", "parent_label").alias("label"))
         jumped = jumped.checkpoint(eager=True)
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
@@ -51,4 +54,4 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("vertex", F.col("label").alias("component"), "component_size")
+    return lookup(labels, sizes, "label").select("vertex", F.col("label").alias("component"), "component_size")

@@ -1,89 +1,22 @@
-"""Join helpers.
-
-Master data and per-file facts are small next to the feeds, but their size is not
-fixed: locations grow with campuses and file facts with days. A side is broadcast only
-when its size is proven small: either the optimizer's estimate from file statistics is
-under the session's broadcast threshold (plain master tables), or a count shows it
-under a row bound. Beyond the bound the join shuffles, and adaptive execution splits
-skewed keys.
-"""
+"""Joins on keys that may hold a large share of all rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.session import checkpoint_root
-
-# Largest number of rows a counted side may have to be broadcast. A session may change it.
-BROADCAST_MAX_ROWS_CONF = "feedwright.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-# Largest number of keys passed as a literal filter (read back with one bounded fetch).
-KEY_LIST_MAX_CONF = "feedwright.keyList.maxKeys"
-DEFAULT_KEY_LIST_MAX = 10_000
-
-
-def _conf_int(df: DataFrame, key: str, default: int) -> int:
-    value = df.sparkSession.conf.get(key, None)
-    return int(value) if value else default
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    return _conf_int(df, BROADCAST_MAX_ROWS_CONF, DEFAULT_BROADCAST_MAX_ROWS)
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file statistics; an upper bound for scans)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size.toString()) if hasattr(size, "toString") else int(size)
-
-
-# Byte suffixes of Spark size settings.
-_SIZE_SUFFIXES = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
-def _auto_broadcast_bytes(df: DataFrame) -> int:
-    """Spark's own broadcast threshold in bytes (-1 when automatic broadcasts are off)."""
-    value = (df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None) or "10mb").strip().lower()
-    number = value.rstrip("bkmg")
-    suffix = value[len(number):]
-    try:
-        return int(number) * _SIZE_SUFFIXES.get(suffix, 1)
-    except ValueError:
-        return -1
-
-
-def small_by_estimate(df: DataFrame) -> bool:
-    """True when the optimizer's estimate from file statistics is under Spark's broadcast threshold."""
-    threshold = _auto_broadcast_bytes(df)
-    return 0 < threshold and estimated_bytes(df) <= threshold
-
-
-def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when its size is proven small; otherwise a shuffle-join side.
-
-    A side whose estimate is not small is checkpointed to the shared checkpoint folder
-    and counted there: the count reads the materialised rows, and the join reuses them
-    instead of computing the side a second time.
-    """
-    if small_by_estimate(df):
-        return F.broadcast(df)
-    checkpoint_root(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    return F.broadcast(fixed) if fixed.count() <= limit else fixed
+# A key is hot if it has more than one in so many rows; there can be no more hot keys than this.
+HOT_SHARE = 1000
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, column: str, max_keys: int | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is one of the keys (NULL never matches).
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has one row per key; rows without one are left out.
 
-    At most ``max_keys`` + 1 keys are fetched in one bounded read; when they all fit,
-    they become a literal filter that the scan can use, so ``df`` is neither joined nor
-    shuffled. Past the bound the rows are kept with a semi-join.
+    Rows of hot keys stay where they are and meet their few table rows there, so that no task
+    gets a whole hot key. All others are joined by key. Both inputs are read more than once.
     """
-    limit = _conf_int(df, KEY_LIST_MAX_CONF, DEFAULT_KEY_LIST_MAX) if max_keys is None else max_keys
-    fetched = keys.select(column).take(limit + 1)
-    if len(fetched) <= limit:
-        values = sorted({r[0] for r in fetched if r[0] is not None})
-        return df.where(F.col(column).isin(values))
-    return df.join(small_side(keys.select(column)), column, "left_semi")
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    hot = sizes.where(F.col("_n") * HOT_SHARE > total).select(key)
+    few = F.broadcast(table.join(F.broadcast(hot), key, "left_semi"))
+    return rows.join(few, key).unionByName(rows.join(F.broadcast(hot), key, "left_anti").join(table, key))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import percent
-from feedwright.operators.joins import small_side
 
 
 def _col(c) -> Column:
@@ -46,10 +45,10 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def null_counts(df: DataFrame, columns) -> DataFrame:
-    """Rows where each column is NULL, one output row per column, all from one scan."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    """Rows where each column is NULL and all rows, one output row per column, all from one scan."""
+    agg = df.agg(F.count(F.lit(1)).alias("total_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     return agg.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows")) for c in columns])).alias("r")
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows"), "total_rows") for c in columns])).alias("r")
     ).select("r.*")
 
 
@@ -72,7 +71,7 @@ def master_check(
     counts = df.groupBy(_col(key).alias(key_name)).agg(F.count(F.lit(1)).alias(count_name))
     keys = master.where(F.col(master_key).isNotNull()).select(F.col(master_key).alias(key_name)).distinct()
     keys = keys.withColumn("_found", F.lit(True))
-    out = counts.join(small_side(keys), key_name, "left")
+    out = counts.join(keys, key_name, "left")
     return out.select(
         key_name,
         count_name,

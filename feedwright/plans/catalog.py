@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions import numbers
-from feedwright.operators.joins import small_side
 from feedwright.session import scratch_folder
 from feedwright.sources.tables import ALL_TABLES, read_table, table_path
 
@@ -85,7 +84,7 @@ def typed_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("product_id", F.lit(True).alias("_repeated"))
     )
     allergens = F.filter(F.transform(F.split(F.coalesce("allergens", F.lit("")), r"\|"), lambda a: F.trim(a)), lambda a: a != "")
-    out = products.join(small_side(repeated), "product_id", "left")
+    out = products.join(repeated, "product_id", "left")
     return out.select(
         "product_id",
         "product_name",

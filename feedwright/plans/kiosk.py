@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import dates, files, money, numbers, text
 from feedwright.operators import profile
-from feedwright.operators.joins import small_side
 from feedwright.sinks.store import TableStore
 from feedwright.sources.feeds import stage_kiosk_frame
 from feedwright.sources.tables import read_table
@@ -104,22 +103,13 @@ def kiosk_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_file",
         dates.utc_day(dates.iso_instant("timestamp")).alias("day"),
     )
-    per_file = kiosk.groupBy("source_file").agg(
+    days_late = F.datediff(files.file_date("source_file"), F.col("day"))
+    return kiosk.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("row_count"),
+        F.count_if(days_late > 0).alias("late_rows"),
+        F.max(F.when(days_late > 0, days_late)).cast("int").alias("max_days_late"),
         F.count_if(F.col("day").isNull()).alias("unparsed_times"),
     )
-    late = kiosk.where(F.col("day") < files.file_date("source_file")).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("late_rows"),
-        F.max(F.datediff(files.file_date("source_file"), F.col("day"))).cast("int").alias("max_days_late"),
-    )
-    out = per_file.join(late, "source_file", "left")
-    return out.select(
-        "source_file",
-        "row_count",
-        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
-        "max_days_late",
-        "unparsed_times",
-    )
 
 
 def _first_copy(rows: DataFrame) -> DataFrame:
@@ -198,13 +188,13 @@ FORECAST_DAYS = 7
 
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = FORECAST_DAYS) -> DataFrame:
-    """Expected transactions per kiosk location and hour for the days after the data ends.
+    """Expected transactions per kiosk and hour for the days after the data ends.
 
-    Each transaction counts once (earliest parsed time). For every kiosk id that maps
-    to a location, the forecast for an hour is the mean count of the same weekday and
-    hour over the observed days, hours without sales counting as zero. Columns:
-    location_id, venue (location name), forecast_hour, expected_transactions,
-    history_days (how many same-weekday days the mean covers).
+    Each transaction counts once (earliest parsed time). For every kiosk id (NULL is one),
+    the forecast for an hour is the mean count of the same weekday and hour over the observed
+    days, hours without sales counting as zero. Columns: kiosk_id, venue (name of the location
+    with that id, NULL if there is none), forecast_hour, expected_transactions, history_days
+    (how many same-weekday days the mean covers).
     """
     kiosk = _kiosk(spark, data_dir)
     once = transactions_once(kiosk).where(F.col("ts").isNotNull())
@@ -220,8 +210,8 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int
     by_slot = hourly.groupBy(
         "kiosk_id", F.dayofweek("hour").alias("dow"), F.hour("hour").alias("hour_of_day")
     ).agg(F.sum("n").alias("total"))
-    # Each mapped kiosk generates its own forecast hours; the grid is the output itself.
-    kiosks = hourly.select("kiosk_id").distinct().join(small_side(locations), "kiosk_id")
+    # Each kiosk generates its own forecast hours; the grid is the output itself.
+    kiosks = hourly.select("kiosk_id").distinct().join(locations, "kiosk_id", "left")
     hours = F.sequence(
         F.to_timestamp(F.date_add(last_day, 1)),
         F.to_timestamp(F.date_add(last_day, horizon_days)) + F.expr("INTERVAL 23 HOURS"),
@@ -230,11 +220,16 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int
     grid = kiosks.select("kiosk_id", "venue", F.explode(hours).alias("forecast_hour")).select(
         "*", F.dayofweek("forecast_hour").alias("dow"), F.hour("forecast_hour").alias("hour_of_day")
     )
+    same_slot = (
+        F.col("g.kiosk_id").eqNullSafe(F.col("s.kiosk_id"))
+        & (F.col("g.dow") == F.col("s.dow"))
+        & (F.col("g.hour_of_day") == F.col("s.hour_of_day"))
+    )
     out = (
-        grid.join(F.broadcast(weekday_days), "dow")
-        .join(by_slot, ["kiosk_id", "dow", "hour_of_day"], "left")
+        grid.join(F.broadcast(weekday_days), "dow").alias("g")
+        .join(by_slot.alias("s"), same_slot, "left")
         .select(
-            F.col("kiosk_id").alias("location_id"),
+            "g.kiosk_id",
             "venue",
             "forecast_hour",
             (F.coalesce("total", F.lit(0)) / F.col("history_days")).alias("expected_transactions"),

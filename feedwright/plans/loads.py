@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import files
 from feedwright.operators import integrity
-from feedwright.operators.joins import small_side
 from feedwright.sinks.store import TableStore
 from feedwright.sources.feeds import latest_snapshots
 from feedwright.sources.tables import read_table
@@ -38,7 +37,7 @@ def _listed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def _landed_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     rows = read_table(spark, data_dir, feed)
-    return rows.join(small_side(_listed_files(spark, data_dir, feed)), "source_file", "left_semi")
+    return rows.join(_listed_files(spark, data_dir, feed), "source_file", "left_semi")
 
 
 def _with_file_day(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import dates, files, money, numbers, text
 from feedwright.operators import profile, ranking
-from feedwright.operators.joins import small_side
 from feedwright.sinks.store import TableStore
 from feedwright.sources.feeds import current_orders, stage_orders_frame
 from feedwright.sources.tables import ORDER_COLUMNS, read_table
@@ -90,12 +89,11 @@ def column_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL rate of every raw order column ('' is a value), from one scan."""
     orders = current_orders(spark, data_dir)
     nulls = profile.null_counts(orders, ORDER_COLUMNS)
-    total = orders.select(F.count(F.lit(1))).scalar()
     return nulls.select(
         "column_name",
-        total.alias("total"),
+        F.col("total_rows").alias("total"),
         F.col("null_rows").alias("null_count"),
-        numbers.percent("null_rows", total).alias("pct_null"),
+        numbers.percent("null_rows", "total_rows").alias("pct_null"),
     )
 
 
@@ -154,9 +152,9 @@ def venue_matches(orders: DataFrame, locations: DataFrame) -> DataFrame:
     out = (
         venues.withColumn("_trimmed", F.trim("venue"))
         .withColumn("_key", text.venue_key("venue"))
-        .join(small_side(by_name), "venue", "left")
-        .join(small_side(by_id), "_trimmed", "left")
-        .join(small_side(by_key), "_key", "left")
+        .join(by_name, "venue", "left")
+        .join(by_id, "_trimmed", "left")
+        .join(by_key, "_key", "left")
     )
     match = (
         F.when(F.col("_name_ids").isNotNull(), "EXACT")
@@ -201,7 +199,7 @@ def location_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("n").cast("bigint").alias("order_rows"), F.sum("amount").cast(money.MONEY).alias("revenue"))
     )
     names = locations.groupBy("location_id").agg(F.min("location_name").alias("location_name"), F.min("category").alias("category"))
-    out = per_location.join(small_side(names), "location_id", "left")
+    out = per_location.join(names, "location_id", "left")
     return out.select("location_id", "location_name", "category", "date", "order_rows", "revenue")
 
 
@@ -311,7 +309,7 @@ def split_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where(F.col("_n") > 1)
         .select("source_file", "order_id", F.lit(True).alias("_repeated"))
     )
-    checked = orders.join(small_side(repeated), ["source_file", "order_id"], "left")
+    checked = orders.join(repeated, ["source_file", "order_id"], "left")
     reasons = F.filter(
         F.array(
             F.when(dates.order_day("order_date").isNull(), F.lit("bad_date")),

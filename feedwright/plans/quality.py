@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from feedwright.functions import dates, money, numbers
 from feedwright.functions import payments as pay
 from feedwright.operators import profile
-from feedwright.operators.joins import small_side
 from feedwright.sources.feeds import current_orders
 from feedwright.sources.tables import read_table
 
@@ -103,8 +102,8 @@ def reconciliation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", F.lit(True).alias("_repeated")
     )
     order_side = (
-        orders.join(small_side(names), "venue", "left")
-        .join(small_side(repeated), "order_id", "left")
+        orders.join(names, "venue", "left")
+        .join(repeated, "order_id", "left")
         .agg(
             F.count(F.lit(1)).alias("_orders"),
             F.count_if(F.col("_name_match")).alias("_venue_hits"),
@@ -114,7 +113,7 @@ def reconciliation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = locations.select(F.col("location_id").alias("kiosk_id")).distinct().withColumn("_mapped", F.lit(True))
     kiosk_side = (
         read_table(spark, data_dir, "kiosk_sales")
-        .join(small_side(ids), "kiosk_id", "left")
+        .join(ids, "kiosk_id", "left")
         .agg(F.count(F.lit(1)).alias("_kiosk"), F.count_if(F.col("_mapped")).alias("_kiosk_hits"))
     )
     order_ids = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("_known", F.lit(True))

@@ -3,8 +3,7 @@
 A ``TableStore`` is a folder with one Parquet table per name. Writes support the three
 modes the loads need: append, overwrite, and replacing only the partitions present in
 the new rows (a reloaded day replaces that day and nothing else). Upserts merge new
-rows with the table by key; the merged result is checkpointed first, so the write never
-reads the files it replaces.
+rows with the table by key and write the result as the table's next version.
 
 Jobs that are called without a store get a fresh one under the session's checkpoint
 folder, so a run never touches tables it did not make.
@@ -17,14 +16,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.operators.joins import keep_keys, small_side
 from feedwright.session import checkpoint_root, scratch_folder
 
+# Folders of an upserted table's versions start with this.
+VERSION = "version-"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str) -> "TableStore":
@@ -34,17 +36,34 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _hadoop_path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self, path):
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _names(self, path: str) -> list[str]:
+        """Names in a folder; none if it does not exist."""
+        folder = self._hadoop_path(path)
+        fs = self._files(folder)
+        return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def _version(self, name: str) -> int | None:
+        """The newest complete version of an upserted table; None for tables without versions."""
+        found = sorted((n for n in self._names(self.path(name)) if n.startswith(VERSION)), reverse=True)
+        done = (n for n in found if "_SUCCESS" in self._names(f"{self.path(name)}/{n}"))
+        newest = next(done, None)
+        return int(newest[len(VERSION):]) if newest else None
+
     def exists(self, name: str) -> bool:
-        """True when the table folder holds data files or partition folders."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return False
-        return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(path))
+        """True when the table folder holds data files, partition folders or a complete version."""
+        names = [n for n in self._names(self.path(name)) if not n.startswith(("_", "."))]
+        return any(not n.startswith(VERSION) for n in names) or self._version(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        version = self._version(name)
+        path = self.path(name)
+        return self.spark.read.parquet(path if version is None else f"{path}/{VERSION}{version:08d}")
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table."""
@@ -78,6 +97,12 @@ class TableStore:
         )
         return self.read(name)
 
+    def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Keep the rows of one micro-batch apart from all others; a repeated batch replaces its own."""
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(self.path(name))
+
     def replace_range(self, df: DataFrame, name: str, column: str, inside: Column) -> DataFrame:
         """Make ``df`` all the rows for which ``inside`` holds; partitions of ``column`` outside stay.
 
@@ -97,33 +122,6 @@ class TableStore:
             return df.limit(0)
         return self.replace_partitions(df, name, [column])
 
-    def merge_partitions(
-        self,
-        batch: DataFrame,
-        name: str,
-        partition_by: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Fold ``batch`` into only the partitions it touches; other partitions are not read or written.
-
-        ``merge`` folds old and new rows of the touched partitions by key and must keep the
-        partition columns. The result is checkpointed before the partitions are replaced,
-        so replaying a batch after a failure gives the same table.
-        """
-        if self.exists(name):
-            touched = batch.select(*partition_by).distinct()
-            if len(partition_by) == 1:
-                # A literal filter on the partition column: only touched partitions are listed and read.
-                existing = keep_keys(self.read(name), touched, partition_by[0])
-            else:
-                existing = self.read(name).join(small_side(touched), list(partition_by), "left_semi")
-            combined = existing.unionByName(batch)
-        else:
-            combined = batch
-        checkpoint_root(self.spark)
-        merged = merge(combined).checkpoint(eager=True)
-        return self.replace_partitions(merged, name, partition_by)
-
     def upsert(
         self,
         batch: DataFrame,
@@ -132,16 +130,19 @@ class TableStore:
     ) -> DataFrame:
         """Merge ``batch`` into the table: ``merge`` folds the union of old and new rows by key.
 
-        The merged rows are checkpointed before the table is rewritten, so the write does
-        not read the files it replaces, and a lost executor recomputes from the checkpoint.
+        The result becomes a new version of the table, which readers see once it is complete,
+        so a write that fails leaves the old rows in place. Of the versions that this store
+        has written itself, only the last two are kept.
         """
-        if self.exists(name):
-            combined = self.read(name).unionByName(batch)
-        else:
-            combined = batch
-        checkpoint_root(self.spark)
-        merged = merge(combined).checkpoint(eager=True)
-        return self.overwrite(merged, name)
+        taken = [int(n[len(VERSION):]) for n in self._names(self.path(name)) if n.startswith(VERSION)]
+        combined = self.read(name).unionByName(batch) if self.exists(name) else batch
+        written = self._written.setdefault(name, [])
+        written.append(f"{self.path(name)}/{VERSION}{max(taken, default=0) + 1:08d}")
+        merge(combined).write.parquet(written[-1])
+        if len(written) > 2:
+            path = self._hadoop_path(written.pop(0))
+            self._files(path).delete(path, True)
+        return self.read(name)
 
 
 def materialize(store: TableStore, df: DataFrame, name: str, kind: str = "table") -> DataFrame:

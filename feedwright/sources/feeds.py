@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions import dates, files, money, payments, text
-from feedwright.operators.joins import keep_keys
 from feedwright.sources.tables import read_table
 
 
@@ -48,12 +47,11 @@ def newest_snapshot_files(orders: DataFrame, feed: str = "retail_orders") -> Dat
 def latest_snapshots(orders: DataFrame, feed: str = "retail_orders") -> DataFrame:
     """Rows of each campus's newest snapshot file, unchanged, exact repeats included.
 
-    The file list has one row per campus; it is fetched with a bounded read and applied
-    as a filter where the order rows are read, so they are never shuffled or joined
-    (past the bound it becomes a semi-join).
+    The file list has one row per campus. It is far smaller than the orders, so adaptive
+    execution broadcasts it once its size is known.
     """
     newest = newest_snapshot_files(orders, feed).select("source_file")
-    return keep_keys(orders, newest, "source_file")
+    return orders.join(newest, "source_file", "left_semi")
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:

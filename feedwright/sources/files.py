@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from feedwright.functions import files
 from feedwright.functions.csv import csv_cells
 from feedwright.operators import integrity
-from feedwright.operators.joins import small_side
 from feedwright.session import prepare
 
 
@@ -40,7 +39,7 @@ def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
         F.monotonically_increasing_id().alias("_row"),
     )
     starts = lines.where("_first_split").groupBy("source_file").agg(F.min("_row").alias("_start"))
-    lines = lines.join(small_side(starts), "source_file", "left")
+    lines = lines.join(starts, "source_file", "left")
     return lines.withColumn("_index", F.when(F.col("_first_split"), F.col("_row") - F.col("_start")))
 
 
@@ -69,7 +68,7 @@ def read_csv_raw(
     for row in distinct.orderBy("first").collect():
         names.extend(n for n in row["h"] if n not in names)
     data = lines.where(F.col("_index").isNull() | (F.col("_index") > skip_rows)).where(F.col("text") != "")
-    data = data.withColumn("_c", _cells(F.col("text"))).join(small_side(headers), "source_file")
+    data = data.withColumn("_c", _cells(F.col("text"))).join(headers, "source_file")
     out = []
     for name in names:
         pos = F.array_position("_header", name)

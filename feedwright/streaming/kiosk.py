@@ -1,17 +1,14 @@
 """Streaming kiosk jobs: ingest landed kiosk files, and hourly volume per kiosk.
 
-Both read kiosk files with Structured Streaming and apply each micro-batch with
-``foreachBatch`` as idempotent merges into tables of a ``TableStore``:
+Both read kiosk files with Structured Streaming and keep the rows of each micro-batch as a
+part of a table in a ``TableStore``:
 
-* merges are folds keyed by transaction id (smallest file wins; earliest time,
-  greatest amount), so replaying a micro-batch after a failure changes nothing;
-* tables are partitioned by a hash bucket of the transaction id, and a batch rewrites
-  only the buckets it touches;
+* a micro-batch only writes its own part, so its cost does not depend on what landed before,
+  and one that is run again after a failure replaces that part;
+* readers fold the parts by transaction id (smallest file wins; earliest time, greatest
+  amount), so late rows and re-exported copies count once, whichever batch carries them;
 * the stream's checkpoint records which files were taken, so a restarted job resumes
-  without losing or repeating files.
-
-Late rows and re-exported copies land in whichever batch carries them and still
-count once, because the merge is by key, not by arrival.
+  without losing or repeating files. A store belongs to one such checkpoint.
 """
 
 from __future__ import annotations
@@ -24,8 +21,6 @@ from feedwright.session import scratch_folder
 from feedwright.sinks.store import TableStore
 from feedwright.sources.tables import table_path
 
-# Hash buckets of the per-transaction tables; a batch rewrites only the buckets it touches.
-BUCKETS = 64
 KIOSK_SCHEMA = (
     "transaction_id bigint, timestamp string, kiosk_id string, venue_name string, total string, "
     "payment_method string, customer_id string, source_file string"
@@ -40,10 +35,6 @@ def kiosk_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_fil
     return reader.format(fmt).load(source)
 
 
-def _bucket(c: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(BUCKETS)).cast("int")
-
-
 def _typed(batch: DataFrame) -> DataFrame:
     return batch.select(
         "transaction_id",
@@ -58,26 +49,12 @@ def _typed(batch: DataFrame) -> DataFrame:
 
 def _keep_first_file(rows: DataFrame) -> DataFrame:
     """One row per transaction: the copy in the smallest source file."""
-    best = rows.groupBy("bucket", "transaction_id").agg(
-        F.min(F.struct("source_file", "ts", "kiosk_id", "venue_name", "amount")).alias("r")
-    )
-    return best.select("bucket", "transaction_id", "r.ts", "r.kiosk_id", "r.venue_name", "r.amount", "r.source_file")
+    best = rows.groupBy("transaction_id").agg(F.min(F.struct("source_file", "ts", "kiosk_id", "venue_name", "amount")).alias("r"))
+    return best.select("transaction_id", "r.ts", "r.kiosk_id", "r.venue_name", "r.amount", "r.source_file")
 
 
 def apply_ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch: quarantine unparsed times, merge the rest into ``kiosk_transactions``.
-
-    The batch feeds two writes, so it is persisted for the duration of the call.
-    """
-    batch = batch.persist()
-    try:
-        if not batch.isEmpty():
-            _ingest(store, batch, batch_id)
-    finally:
-        batch.unpersist()
-
-
-def _ingest(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Keep one micro-batch: rows without a readable time in quarantine, one row per transaction of the rest."""
     typed = _typed(batch)
     quarantine = typed.where(F.col("ts").isNull()).select(
         "transaction_id",
@@ -85,11 +62,9 @@ def _ingest(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         "kiosk_id",
         "source_file",
         F.lit("unparsed_timestamp").alias("reason"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
-    store.replace_partitions(quarantine, "kiosk_quarantine", ["batch_id"])
-    good = typed.where(F.col("ts").isNotNull()).withColumn("bucket", _bucket("transaction_id")).drop("timestamp")
-    store.merge_partitions(_keep_first_file(good), "kiosk_transactions", ["bucket"], _keep_first_file)
+    store.write_batch(quarantine, "kiosk_quarantine", batch_id)
+    store.write_batch(_keep_first_file(typed.where(F.col("ts").isNotNull())), "kiosk_transactions", batch_id)
 
 
 def ingest_kiosk(
@@ -100,7 +75,7 @@ def ingest_kiosk(
     fmt: str = "parquet",
     max_files_per_trigger: int = 64,
 ) -> DataFrame:
-    """Run the ingest stream over everything landed so far, then return the transactions table."""
+    """Run the ingest stream over everything landed so far, then return all transactions."""
     query = (
         kiosk_stream(spark, source, fmt, max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, batch_id: apply_ingest_batch(store, df, batch_id))
@@ -109,9 +84,7 @@ def ingest_kiosk(
         .start()
     )
     query.awaitTermination()
-    return store.read("kiosk_transactions").select(
-        "transaction_id", "ts", "kiosk_id", "venue_name", "amount", "source_file"
-    )
+    return _keep_first_file(store.read("kiosk_transactions"))
 
 
 def _table_glob(data_dir: str, name: str) -> str:
@@ -129,67 +102,27 @@ def stream_kiosk_ingest(spark: SparkSession, data_dir: str, store: TableStore |
 
 def _once_fold(rows: DataFrame) -> DataFrame:
     """One row per transaction: earliest time, greatest amount, and the earliest known kiosk id with its time."""
-    best = rows.groupBy("bucket", "transaction_id").agg(
+    best = rows.groupBy("transaction_id").agg(
         F.min("ts").alias("ts"),
         F.max("amount").alias("amount"),
         F.min(F.when(F.col("kiosk_ts").isNotNull() & F.col("kiosk_id").isNotNull(), F.struct("kiosk_ts", "kiosk_id"))).alias("at"),
     )
-    return best.select("bucket", "transaction_id", "ts", "amount", "at.kiosk_ts", "at.kiosk_id")
-
-
-def apply_hourly_batch(store: TableStore, batch: DataFrame, batch_id: int | None = None) -> None:
-    """Merge the batch's transactions, then recount the days whose hours the batch reached.
-
-    The batch is read by several steps, so it is persisted for the duration of the call.
-    """
-    batch = batch.persist()
-    try:
-        if not batch.isEmpty():
-            _hourly(store, batch, batch_id)
-    finally:
-        batch.unpersist()
+    return best.select("transaction_id", "ts", "amount", "at.kiosk_ts", "at.kiosk_id")
 
 
-def _days_before(store: TableStore, rows: DataFrame, batch_id: int | None) -> DataFrame | None:
-    """Days on which the batch's transactions sat before it is merged.
+def apply_hourly_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Keep what one micro-batch says about its transactions."""
+    rows = _typed(batch).select("transaction_id", "ts", "amount", F.col("ts").alias("kiosk_ts"), F.trim("kiosk_id").alias("kiosk_id"))
+    store.write_batch(_once_fold(rows), "kiosk_sightings", batch_id)
 
-    They are kept under the batch's id, so a batch that is run again after a crash still knows
-    them although the merge has moved its transactions.
-    """
-    name = f"kiosk_days_before/{batch_id}"
-    if batch_id is not None and store.exists(name):
-        return store.read(name)
-    if not store.exists("kiosk_txn_once"):
-        return None
-    before = store.read("kiosk_txn_once").join(rows.select("transaction_id").distinct(), "transaction_id", "left_semi")
-    before = before.select(dates.utc_day("ts").alias("day")).dropna().distinct()
-    return before.checkpoint(eager=True) if batch_id is None else store.overwrite(before, name)
 
-
-def _hourly(store: TableStore, batch: DataFrame, batch_id: int | None) -> None:
-    rows = _typed(batch).select(
-        _bucket("transaction_id").alias("bucket"),
-        "transaction_id",
-        "ts",
-        "amount",
-        F.col("ts").alias("kiosk_ts"),
-        F.trim("kiosk_id").alias("kiosk_id"),
-    )
-    before = _days_before(store, rows, batch_id)
-    once = store.merge_partitions(_once_fold(rows), "kiosk_txn_once", ["bucket"], _once_fold)
-    days = rows.select(dates.utc_day("ts").alias("day"))
-    if before is not None:
-        days = days.unionByName(before)
-    days = days.dropna().distinct()
-    touched = once.withColumn("day", dates.utc_day("ts")).join(days, "day", "left_semi")
-    hourly = touched.groupBy("kiosk_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(
+def hourly_windows(store: TableStore) -> DataFrame:
+    """Transactions and revenue per kiosk and hour, from all micro-batches so far."""
+    once = _once_fold(store.read("kiosk_sightings")).where(F.col("ts").isNotNull())
+    return once.groupBy("kiosk_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").cast(money.MONEY).alias("revenue"),
     )
-    hourly = hourly.withColumn("day", dates.utc_day("hour_start"))
-    # A row without transactions stands for each day, so that a day whose last transaction moved is replaced too.
-    marks = days.select(F.lit(0).cast("bigint").alias("transactions"), "day")
-    store.replace_partitions(hourly.unionByName(marks, allowMissingColumns=True), "kiosk_hourly", ["day"])
 
 
 def hourly_kiosk_volume(
@@ -204,7 +137,7 @@ def hourly_kiosk_volume(
         .start()
     )
     query.awaitTermination()
-    return store.read("kiosk_hourly").where("transactions > 0").select("kiosk_id", "hour_start", "transactions", "revenue")
+    return store.overwrite(hourly_windows(store), "kiosk_hourly")
 
 
 def stream_hourly_kiosk_volume(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -1,15 +1,9 @@
 """Streaming payment status: the current state of every payment intent as webhook events arrive.
 
-Each micro-batch is applied with ``foreachBatch``:
-
-1. events are merged into ``payment_events_seen``, one row per event id (so a
-   redelivered event counts once), partitioned by a hash bucket of the event id;
-2. the status of every intent the batch touched is recomputed from its seen events
-   and replaces that intent's row: the event with the greatest ``created`` (ties:
-   greatest id) gives the last type and status, and distinct event ids give the count.
-
-Step 2 reads only what step 1 wrote, so replaying a batch after a failure, or events
-arriving after later ones, still give the status by ``created``.
+Each micro-batch keeps its events as its own part of ``payment_events_seen``, so its cost does
+not depend on what arrived before, and a batch that is run again replaces that part. Readers
+fold the parts by intent and event id (a redelivered event counts once); the event with the
+greatest ``created`` (ties: greatest id) gives the last type and status, whenever it arrived.
 """
 
 from __future__ import annotations
@@ -22,7 +16,6 @@ from feedwright.session import scratch_folder
 from feedwright.sinks.store import TableStore
 from feedwright.sources.tables import table_path
 
-BUCKETS = 64
 EVENT_SCHEMA = (
     "id string, type string, created bigint, livemode boolean, data struct<object: struct<id: string, "
     "amount: bigint, currency: string, status: string, metadata: struct<order_id: string, "
@@ -32,8 +25,8 @@ EVENT_SCHEMA = (
 
 def _seen_fold(rows: DataFrame) -> DataFrame:
     """One row per intent and event id; of copies that differ, the latest counts."""
-    best = rows.groupBy("bucket", "intent_id", "id").agg(F.max(F.struct("created", "type", "status", "order_id")).alias("e"))
-    return best.select("bucket", "id", "intent_id", "e.created", "e.type", "e.status", "e.order_id")
+    best = rows.groupBy("intent_id", "id").agg(F.max(F.struct("created", "type", "status", "order_id")).alias("e"))
+    return best.select("id", "intent_id", "e.created", "e.type", "e.status", "e.order_id")
 
 
 def _status_of(events: DataFrame) -> DataFrame:
@@ -50,31 +43,8 @@ def _status_of(events: DataFrame) -> DataFrame:
     )
 
 
-def _replace_rows(rows: DataFrame) -> DataFrame:
-    """Keep the newest computation per intent (the batch's rows carry ``fresh``)."""
-    best = rows.groupBy("bucket", "intent_id").agg(
-        F.max(F.struct("fresh", "last_event_type", "last_status", "last_created", "event_count", "order_id")).alias("r")
-    )
-    return best.select(
-        "bucket", "intent_id", "r.last_event_type", "r.last_status", "r.last_created", "r.event_count", "r.order_id",
-        F.lit(False).alias("fresh"),
-    )
-
-
-def apply_status_batch(store: TableStore, batch: DataFrame) -> None:
-    """Merge one micro-batch of events and refresh the status of the intents it touched.
-
-    The batch is read by several steps, so it is persisted for the duration of the call.
-    """
-    batch = batch.persist()
-    try:
-        if not batch.isEmpty():
-            _status(store, batch)
-    finally:
-        batch.unpersist()
-
-
-def _status(store: TableStore, batch: DataFrame) -> None:
+def apply_status_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Keep the events of one micro-batch that belong to an intent."""
     events = pay.with_struct_payload(batch).select(
         "id",
         pay.intent_id().alias("intent_id"),
@@ -84,12 +54,7 @@ def _status(store: TableStore, batch: DataFrame) -> None:
         pay.metadata("order_id").alias("order_id"),
     )
     events = events.where(F.col("intent_id").isNotNull() & F.col("id").isNotNull())
-    events = events.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int"))
-    seen = store.merge_partitions(_seen_fold(events), "payment_events_seen", ["bucket"], _seen_fold)
-    touched = events.select("intent_id").distinct()
-    status = _status_of(seen.join(touched, "intent_id", "left_semi"))
-    status = status.withColumn("bucket", F.pmod(F.xxhash64("intent_id"), F.lit(BUCKETS)).cast("int"))
-    store.merge_partitions(status.withColumn("fresh", F.lit(True)), "payment_status", ["bucket"], _replace_rows)
+    store.write_batch(_seen_fold(events), "payment_events_seen", batch_id)
 
 
 def payment_status(spark: SparkSession, source: str, store: TableStore, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int = 64) -> DataFrame:
@@ -100,15 +65,13 @@ def payment_status(spark: SparkSession, source: str, store: TableStore, checkpoi
     query = (
         reader.format(fmt)
         .load(source)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_status_batch(store, df))
+        .writeStream.foreachBatch(lambda df, batch_id: apply_status_batch(store, df, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store.read("payment_status").select(
-        "intent_id", "last_event_type", "last_status", "last_created", "event_count", "order_id"
-    )
+    return store.overwrite(_status_of(_seen_fold(store.read("payment_events_seen"))), "payment_status")
 
 
 def stream_payment_status(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

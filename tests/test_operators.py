@@ -69,3 +69,11 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "a string, b string")
     got = {r.vertex: (r.component, r.component_size) for r in components.connected_components(df, "a", "b").collect()}
     assert got == _union_find(edges)
+
+
+def test_components_under_one_hot_label(spark):
+    # Nearly all vertices end up under one label, next to more small components than can be hot.
+    edges = [(f"b{i:05d}", f"b{i // 2:05d}") for i in range(1, 4000)] + [(f"x{i}", f"y{i}") for i in range(1500)]
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r.vertex: (r.component, r.component_size) for r in components.connected_components(df, "a", "b").collect()}
+    assert got == _union_find(edges)

@@ -1,11 +1,10 @@
-"""Physical-plan properties that matter at scale: no Python in the hot path, pruned scans,
-broadcast only behind a size check, and no global window over raw rows."""
+"""Physical-plan properties that matter at scale: no Python in the hot path, pruned scans
+and no global window over raw rows."""
 
 from __future__ import annotations
 
 import pytest
 
-from feedwright.operators import joins
 from jobs import job
 
 JOBS = [
@@ -36,24 +35,6 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "amount" not in plan.split("ReadSchema: ")[1].split("\n")[0]
 
 
-def test_current_orders_filter_reaches_the_scan(spark, small_dir):
-    plan = _plan(job("orders_null_profile")(spark, small_dir))
-    scan = [line for line in plan.splitlines() if "retail_orders.parquet" in line][0]
-    assert "source_file" in scan.split("PushedFilters: ")[1].split("], ")[0]
-    assert "Join" not in plan
-
-
-def test_broadcast_is_refused_above_the_row_bound(spark, small_dir):
-    spark.conf.set(joins.BROADCAST_MAX_ROWS_CONF, "5")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(job("venue_master_check")(spark, small_dir))
-    finally:
-        spark.conf.unset(joins.BROADCAST_MAX_ROWS_CONF)
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-
-
 def test_rank_has_no_window_over_all_rows(spark, small_dir):
     plan = _plan(job("rank_by_amount")(spark, small_dir))
     # The only single-partition step runs over one row per partition (their row counts).

@@ -13,7 +13,7 @@ from feedwright.functions.csv import csv_cells
 from feedwright.operators import integrity
 from feedwright.plans import kiosk, orders, payments, reconcile, swipes
 from feedwright.sinks.store import TableStore
-from feedwright.streaming.kiosk import apply_hourly_batch
+from feedwright.streaming.kiosk import apply_hourly_batch, hourly_windows
 
 KIOSK = "transaction_id bigint, timestamp string, kiosk_id string, venue_name string, total string, payment_method string, customer_id string, source_file string"
 
@@ -84,7 +84,7 @@ def _kiosk_rows(spark, *rows):
 
 
 def _hours(store):
-    rows = store.read("kiosk_hourly").where("transactions > 0").collect()
+    rows = hourly_windows(store).collect()
     return sorted((r.kiosk_id, r.hour_start.day, r.transactions, r.revenue) for r in rows)
 
 
@@ -98,6 +98,33 @@ def test_an_earlier_copy_moves_its_transaction(spark, scratch_dir):
         assert _hours(store) == [("K1", 5, 1, Decimal("3.00"))]
 
 
+def _files(folder):
+    return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns for d, _, names in os.walk(folder) for n in names if n.endswith(".parquet")}
+
+
+def test_a_batch_leaves_earlier_files_alone(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    for batch_id in (0, 1):
+        before = _files(scratch_dir)
+        apply_hourly_batch(store, _kiosk_rows(spark, (1, "2026-10-06T10:00:00Z", "K1", "2.00")), batch_id)
+        assert before.items() <= _files(scratch_dir).items()
+
+
+def test_a_failed_upsert_leaves_the_old_rows(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    for n in (1, 2, 3):
+        store.upsert(spark.createDataFrame([(n,)], "v int"), "t", lambda rows: rows)
+
+    def fail(rows):
+        return rows.withColumn("v", F.when(F.col("v") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("v")).cast("int"))
+
+    with pytest.raises(Exception, match="stop"):
+        store.upsert(spark.createDataFrame([(4,)], "v int"), "t", fail)
+    assert sorted(r.v for r in TableStore(spark, scratch_dir).read("t").collect()) == [1, 2, 3]
+    store.upsert(spark.createDataFrame([(5,)], "v int"), "t", lambda rows: rows)
+    assert sorted(r.v for r in store.read("t").collect()) == [1, 2, 3, 5]
+
+
 def test_amounts_on_a_fence_are_no_outliers(spark, scratch_dir):
     # Quartiles 1.00 and 2.28, so the upper fence is exactly 4.20.
     rows = [(f"R{k}", total, "retail_orders_C1_2026_10_05.csv") for k, total in enumerate(["1.00", "1.00", "2.28", "2.28", "4.20"])]
