@@ -2,10 +2,10 @@
 
 Circulant MinHash bands propose pairs and every link is confirmed on the full shingle sets.
 Documents with equal sets are one class from the start. A bucket of many similar texts is not
-expanded into pairs: its members are first compared with one of them, twice. Only members that
-are then still in different components, and that have enough in common with any text at all,
-are compared with each other. Links inside a component cannot change it, so the components are
-those of all links.
+expanded into pairs: its members are compared with one of them, its head. Members that are then
+still in different components can only be linked if they differ from the head in the same
+shingles, so these differences lead to the pairs that are left. Links inside a component cannot
+change it, so the components are those of all links.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.corpus import id_and_text, read_documents, stored
 from feedwright.llm.minhash import bands, signatures
-from feedwright.llm.textarrays import mix, shingles, text_chunks
+from feedwright.llm.textarrays import TextChunk, mix, shingles, text_chunks
 from feedwright.operators.components import connected_components
 from feedwright.session import checkpoint_root
 
@@ -28,8 +28,10 @@ SIMILARITY_PERCENT = 80
 # A pair at a similarity of 0.8 shares no band with a probability of 3 in a million.
 BANDS = 32
 BAND_SIZE = 5
-# Rounds in which buckets compare their members with one of them only.
-ROUNDS = 2
+# Hash buckets that tell rare shingles from common ones. They order the search and decide nothing.
+COUNTERS = 1 << 18
+# Rows of differences that a task hands over at once.
+ROWS_AT_ONCE = 100_000
 
 
 def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -38,8 +40,7 @@ def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(1)):
-                found = chunk.words()
-                grams, doc = shingles(chunk.hashes(found, lower=True), found.doc, words)
+                grams, doc = chunk_shingles(chunk, words)
                 count = np.bincount(doc, minlength=len(chunk))
                 keys = bands(signatures(grams, doc, len(chunk), BANDS * BAND_SIZE), BANDS)
                 cuts = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
@@ -57,65 +58,152 @@ def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
     return id_and_text(docs).where("doc_id IS NOT NULL").mapInArrow(sketch, schema)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough. ``texts``: doc_id and text, once each."""
+def chunk_shingles(chunk: TextChunk, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of a chunk's texts, sorted by text and hash, and the text each is from."""
+    found = chunk.words()
+    return shingles(chunk.hashes(found, lower=True), found.doc, words)
+
+
+def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each text."""
+    for chunk in text_chunks(column):
+        grams, doc = chunk_shingles(chunk, words)
+        cuts = np.searchsorted(doc, np.arange(len(chunk) + 1))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield grams[a:b]
+
+
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b and further columns) with both texts first. ``texts``: doc_id and text, once each."""
+    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(left, "a").join(right, "b").select("text_a", "text_b", *pairs.columns)
 
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        for chunk in text_chunks(column):
-            found = chunk.words()
-            grams, doc = shingles(chunk.hashes(found, lower=True), found.doc, words)
-            cuts = np.searchsorted(doc, np.arange(len(chunk) + 1))
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                yield grams[a:b]
+
+def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for a, b in zip(sets(batch.column(2)), sets(batch.column(3))):
+            for a, b in zip(shingle_sets(batch.column(0), words), shingle_sets(batch.column(1), words)):
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select([2, 3]).filter(pa.array(linked, pa.bool_()))
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(compare, "a long, b long")
+    return with_texts(pairs.select("a", "b"), texts).mapInArrow(compare, "a long, b long")
 
 
-def bucket_members(found: DataFrame) -> DataFrame:
-    """Buckets that several sets share: band, doc_id, n_shingles and company.
+def bucket_members(found: DataFrame, percent: int) -> DataFrame:
+    """Buckets that several sets share: band, doc_id, head, and whether the sizes of the two allow a link.
 
-    ``company`` sums the sizes of a document's buckets. It is greatest for a text in the middle
-    of a group, which is similar to most of the others.
+    A bucket's head is the document with the most company in all its buckets together. That is
+    a text in the middle of a group, which is similar to most of the others.
     """
     rows = found.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     rows = stored(rows.join(shared, "band"), "buckets")
     company = rows.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    return stored(rows.drop("size").join(company, "doc_id"), "bucket-members")
+    rows = rows.drop("size").join(company, "doc_id")
+    head = F.min(F.struct(-F.col("company"), F.col("doc_id").alias("head"), F.col("n_shingles").alias("n"))).alias("first")
+    heads = rows.groupBy("band").agg(head).select("band", "first.head", "first.n")
+    alike = 100 * F.least("n", "n_shingles") >= percent * F.greatest("n", "n_shingles")
+    return stored(rows.join(heads, "band").select("band", "doc_id", "head", alike.alias("alike")), "bucket-members")
 
 
-def open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``members`` with their component, of the buckets that hold more than one component."""
+def open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """a, b (the head) and component of the members of buckets that hold more than one component."""
     own = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = own.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    return stored(own.join(mixed.where("least < most").select("band"), "band"), "open-buckets")
+    rows = own.join(mixed.where("least < most").select("band"), "band")
+    return rows.select(F.col("doc_id").alias("a"), F.col("head").alias("b"), "component").distinct()
 
 
-def own_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """doc_id and n_own: shingles of each text that none of the other texts has."""
+def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """How many texts hold a shingle, summed over the shingles of each of COUNTERS hash buckets."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for chunk in text_chunks(batch.column(1)):
-                found = chunk.words()
-                grams, doc = shingles(chunk.hashes(found, lower=True), found.doc, words)
-                ids = batch.column(0).slice(chunk.rows.start, len(chunk)).take(pa.array(doc))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(grams.view(np.int64))], ["doc_id", "shingle"])
+            for chunk in text_chunks(batch.column(0)):
+                grams, _ = chunk_shingles(chunk, words)
+                counts += np.bincount((grams % COUNTERS).astype(np.int64), minlength=COUNTERS)
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"bucket": some, "n": counts[some]})
+
+    rows = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    found = rows.toPandas()  # a row per bucket at most
+    out = np.zeros(COUNTERS, np.int64)
+    out[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return out
+
+
+def leading_differences(a: np.ndarray, head: np.ndarray, percent: int, counts: np.ndarray) -> tuple[bool, np.ndarray, int]:
+    """Whether a set is linked with its head, the differences that lead to other links, and the number of all.
+
+    Differences are the shingles that only one of the two has. Say x is not linked with the head
+    but is with m. Then both share more than half of m's differences (if m has the head's size),
+    and all but a quarter of x's size of either's own (at 80 percent). So they meet in the first
+    differences of each, in any order that is the same for all. Here what the head lacks comes
+    first, rare shingles before common ones, so that few others meet.
+    """
+    extra = np.setdiff1d(a, head, assume_unique=True)
+    extra = extra[np.argsort(counts[(extra % COUNTERS).astype(np.int64)], kind="stable")]
+    apart = np.concatenate([extra, np.setdiff1d(head, a, assume_unique=True)])
+    both, n = len(a) - len(extra), len(apart)
+    linked = 100 * both >= percent * (len(a) + len(head) - both)
+    shared = max(1, -((len(a) * (100 - percent) - percent * n) // percent))
+    if linked:
+        half = (n * (100 + percent) + (len(head) - len(a)) * (100 - percent)) // (2 * (100 + percent))
+        shared = max(shared, half + 1)
+    return linked, apart[: max(0, n + 1 - shared)], n
+
+
+def differences(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The leading differences of each member from its head: a, b, component, linked, shingle, rest and need.
+
+    ``rest`` counts the differences from this one on. Two sets are similar enough if they share
+    at least the sum of their ``need`` / (200 + 2 * percent) differences.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts, words))
+
+    def batch_of(found: list[list[np.ndarray]], pairs: pa.RecordBatch) -> pa.RecordBatch:
+        row, *own = map(np.concatenate, zip(*found))
+        columns = [*pairs.take(pa.array(row)).columns, *map(pa.array, own)]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "component", "linked", "shingle", "rest", "need"])
 
-    rows = texts.select("doc_id", "text").mapInArrow(explode, "doc_id long, shingle long")
-    once = rows.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).where("n = 1")
-    return once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_own"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, found, rows = batch.select([2, 3, 4]), [], 0
+            sets = zip(shingle_sets(batch.column(0), words), shingle_sets(batch.column(1), words))
+            for k, (a, head) in enumerate(sets):
+                linked, apart, n = leading_differences(a, head, percent, counts.value)
+                size = len(apart)
+                need = (100 + percent) * n - (100 - percent) * len(a)
+                found.append([np.full(size, k), np.full(size, linked), apart.view(np.int64), n - np.arange(size), np.full(size, need)])
+                rows += size
+                if rows >= ROWS_AT_ONCE:
+                    yield batch_of(found, pairs)
+                    found, rows = [], 0
+            if found:
+                yield batch_of(found, pairs)
+
+    schema = "a long, b long, component long, linked boolean, shingle long, rest long, need long"
+    return with_texts(rows, texts).mapInArrow(compare, schema)
+
+
+def remaining_pairs(found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may share enough differences from one head.
+
+    At the first difference that two sets share, both must have as many left as they need to share.
+    """
+    key = ["b", "shingle"]
+    mixed = found.groupBy(*key).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    found = found.join(mixed.select(*key), key)
+    others = found.selectExpr(*key, "a other", "component there", "linked near", "rest others_rest", "need others_need")
+    enough = 2 * (100 + percent) * F.least("rest", "others_rest") >= F.col("need") + F.col("others_need")
+    met = found.where("NOT linked").join(others, key).where("component != there AND (near OR a < other)").where(enough)
+    return met.select(F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b")).distinct()
 
 
 def components(found: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -123,47 +211,20 @@ def components(found: DataFrame, docs: DataFrame, words: int, percent: int) -> D
 
     ``found``: doc_id, n_shingles and bands, one row for each distinct set.
     """
-    spark = found.sparkSession
-    checkpoint_root(spark)
-    members = bucket_members(found)
+    checkpoint_root(found.sparkSession)
+    members = bucket_members(found, percent)
     texts = stored(id_and_text(docs).join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
-    labels = spark.createDataFrame([], "doc_id long, component long")
-    links = spark.createDataFrame([], "a long, b long")
-    for turn in range(ROUNDS + 1):
-        rows = open_buckets(members, labels)
-        if turn == 1:
-            # Shingles that no other candidate has say how far a text is from its group.
-            still = texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
-            own = stored(own_shingles(still, words), "own-shingles")
-        if turn > 0:
-            rows = rows.join(own, "doc_id", "left").withColumn("n_shared", F.expr("n_shingles - coalesce(n_own, 0)"))
-        else:
-            rows = rows.withColumn("n_shared", F.col("n_shingles"))
-        if turn == ROUNDS:
-            rows = rows.join(found.select("doc_id", "bands"), "doc_id")
-        heads = rows.withColumnRenamed("bands", "all_bands")
-        if turn < ROUNDS:
-            order = -F.col("company") if turn == 0 else F.expr("n_shingles - n_shared")
-            head = F.min(F.struct(order.alias("order"), "doc_id", "component", "n_shingles", "n_shared")).alias("head")
-            heads = rows.groupBy("band").agg(head).select("band", "head.*")
-        also = ["all_bands"] if turn == ROUNDS else []
-        heads = heads.selectExpr("band bucket", "doc_id other", "component there", "n_shingles n", "n_shared shared", *also)
-        # Two texts have at most in common what each shares with any.
-        most = F.least("n_shared", "shared")
-        alike = 100 * most >= percent * (F.col("n") + F.col("n_shingles") - most)
-        once = F.lit(True)
-        if turn == ROUNDS:
-            # Of the buckets that two texts share, only the first names the pair.
-            shared = F.array_min(F.array_intersect("bands", "all_bands"))
-            once = (F.col("component") < F.col("there")) & (F.col("band") == shared)
-        apart = rows.join(heads, (F.col("band") == F.col("bucket")) & (F.col("component") != F.col("there")) & alike & once)
-        pairs = apart.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        new = stored(confirmed(pairs, texts, words, percent), "links")
-        links = links.union(new)
-        if not new.isEmpty():
-            labels = connected_components(links, "a", "b").select(F.col("vertex").alias("doc_id"), "component")
-            labels = stored(labels, "components")
-    return labels
+
+    def labelled(links: DataFrame) -> DataFrame:
+        labels = connected_components(links, "a", "b").select(F.col("vertex").alias("doc_id"), "component")
+        return stored(labels, "components")
+
+    pairs = members.where("alike AND doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
+    links = stored(confirmed(pairs, texts, words, percent), "links")
+    labels = labelled(links)
+    apart = stored(differences(open_members(members, labels), texts, words, percent), "differences")
+    more = stored(confirmed(remaining_pairs(apart, percent), texts, words, percent), "more-links")
+    return labels if more.isEmpty() else labelled(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:

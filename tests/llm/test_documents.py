@@ -61,6 +61,34 @@ def test_near_duplicates_match_all_pairs(documents, words):
     assert sorted(r.doc_id for r in kept.collect()) == [k for k in range(len(texts)) if first[k] == k]
 
 
+def test_documents_without_near_duplicates_all_stay(documents):
+    assert neardup.near_duplicates(documents([])).count() == 0
+    assert neardup.keep_one_of_each(documents([None, "", prose(30), prose(30)])).count() == 4
+
+
+@pytest.mark.parametrize("percent", [60, 80])
+def test_similar_sets_meet_in_their_leading_differences(percent):
+    """Of two similar sets, one of them unlike the head, the first shared difference leaves enough for both."""
+    random = np.random.default_rng(7)
+    head = np.arange(90, dtype=np.uint64)
+    counts = random.integers(0, 9, neardup.COUNTERS)
+    sets = []
+    for _ in range(300):
+        kept = head[random.random(90) < random.choice([0.75, 0.85, 0.95, 1])]
+        sets.append(np.union1d(kept, random.integers(90, 130, random.integers(0, 30)).astype(np.uint64)))
+    found = [neardup.leading_differences(s, head, percent, counts) for s in sets]
+    need = [(100 + percent) * n - (100 - percent) * len(s) for s, (_, _, n) in zip(sets, found)]
+    similar = 0
+    for x, (linked, apart, n) in enumerate(found):
+        for m, (_, others, size) in enumerate(found):
+            both = len(np.intersect1d(sets[x], sets[m]))
+            if not linked and x != m and 100 * both >= percent * (len(sets[x]) + len(sets[m]) - both):
+                similar += 1
+                places = [min(n - i, size - int(np.flatnonzero(others == s)[0])) for i, s in enumerate(apart) if s in others]
+                assert places and 2 * (100 + percent) * max(places) >= need[x] + need[m]
+    assert similar > 50
+
+
 def test_language_scores_follow_exact_counts(documents):
     texts = [None, "", *(prose(60) for _ in range(60))]
     tokens = [[*WORD.findall(t or ""), "\n"] for t in texts]
