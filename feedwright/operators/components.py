@@ -8,7 +8,8 @@ vertex carries the smallest id of its component.
 
 Labels are checkpointed each round, which cuts the growing lineage and lets a lost
 executor recompute one round rather than all of them. A hub vertex with millions of
-edges is a hot join key; adaptive execution splits its partition.
+edges is a hot join key; adaptive execution splits its partition. One label may end up on
+most vertices, so rows are dealt over several tasks per label when labels are looked up.
 """
 
 from __future__ import annotations
@@ -17,8 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    """Columns: vertex, component (smallest vertex id of its component), component_size.
+# Tasks over which the vertices of one label are dealt.
+SALTS = 16
+
+
+def jump(labels: DataFrame) -> DataFrame:
+    """Give each vertex its label's label, if that is smaller."""
+    used = labels.select("label").distinct()
+    parents = labels.select(F.col("vertex").alias("label"), F.col("label").alias("parent"))
+    moves = used.join(parents, "label").where("parent < label")  # none once every label is its own
+    moves = moves.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("vertex"), F.lit(SALTS)).cast("int")
+    dealt = labels.withColumn("salt", salt).join(moves, ["label", "salt"], "left")
+    return dealt.select("vertex", F.coalesce("parent", "label").alias("label"))
+
+
+def component_labels(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """Columns: vertex and component (smallest vertex id of its component).
 
     Every end of an edge is a vertex, self-loops included.
     """
@@ -36,11 +52,7 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
         lowered = labels.join(offers, "vertex", "left").select(
             "vertex", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        parent = lowered.select(F.col("vertex").alias("label"), F.col("label").alias("parent_label"))
-        jumped = lowered.join(parent, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("parent_label", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
+        jumped = jump(lowered.checkpoint(eager=True)).checkpoint(eager=True)
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "vertex")
             .where(F.col("label") != F.col("old"))
@@ -50,5 +62,12 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("vertex", F.col("label").alias("component"), "component_size")
+    return labels.select("vertex", F.col("label").alias("component"))
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """Columns: vertex, component (smallest vertex id of its component), component_size."""
+    labels = component_labels(edges, src, dst)
+    # Checkpointed, so that adaptive execution can split a large component in the join.
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).checkpoint(eager=True)
+    return labels.join(sizes, "component").select("vertex", "component", "component_size")
