@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedwright.llm.corpus import id_and_text, read_documents, stored
 from feedwright.llm.minhash import bands, signatures
 from feedwright.llm.textarrays import TextChunk, mix, shingles, text_chunks
-from feedwright.operators.components import connected_components
+from feedwright.operators.components import component_labels
 from feedwright.session import checkpoint_root
 
 WORDS = 5
@@ -216,8 +216,7 @@ def components(found: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     texts = stored(id_and_text(docs).join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
 
     def labelled(links: DataFrame) -> DataFrame:
-        labels = connected_components(links, "a", "b").select(F.col("vertex").alias("doc_id"), "component")
-        return stored(labels, "components")
+        return component_labels(links, "a", "b").withColumnRenamed("vertex", "doc_id")
 
     pairs = members.where("alike AND doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
     links = stored(confirmed(pairs, texts, words, percent), "links")
