@@ -1,16 +1,20 @@
 """Benchmark passages in documents: rare n-grams as seeds, then Smith-Waterman alignment.
 
-An item's rarest word triples, counted over all documents, lead to the places where a document
+An item's rarest word pairs, counted over all documents, lead to the places where a document
 may hold it. The text around each place is aligned word by word with the item, so copies with
 changed, added or missing words are found too. Items are handled in blocks of bounded size,
 each against all documents.
+
+No copy is missed. Its alignment score is its matched words less its edits, and each edit parts
+the matched words once at most. So a copy that reaches a score of s has at least s - 1 of the
+item's n - 1 word pairs, and any n - s + 1 of them include one that it has.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,28 +25,37 @@ from feedwright.llm.corpus import id_and_text, python_session, read_documents
 from feedwright.llm.textarrays import TextChunk, ngrams, text_chunks
 from feedwright.sources.tables import table_path
 
-SEED_WORDS = 3
-# Share of an item's seeds that is used, rarest first, and their least number.
-RARE_SHARE, LEAST_SEEDS = 0.5, 8
+SEED_WORDS = 2
 # A leak's alignment score as a share of the item's words; a match gives 1, a change or gap takes 1.
 LEAST_SIMILARITY = 0.5
+# Shorter items are not looked for.
+LEAST_ITEM_WORDS = 3
 # Code points of items that are broadcast at once.
 BLOCK_CHARACTERS = 16_000_000
 
 
 @dataclass
 class ItemBlock:
-    """Items as word hashes, and their seeds: hash, item and place in the item, sorted by hash."""
+    """Items as word hashes, the least score of a leak of each, and their seeds.
+
+    Of a seed there are its hash, item and place in the item, sorted by hash.
+    """
 
     item_ids: list
     words: list[np.ndarray]
+    least: np.ndarray
     seeds: np.ndarray
     items: np.ndarray
     places: np.ndarray
 
 
+def least_scores(sizes: np.ndarray) -> np.ndarray:
+    """The alignment score from which a text holds an item of so many words."""
+    return np.ceil(sizes * LEAST_SIMILARITY).astype(np.int64)
+
+
 def item_blocks(benchmark: DataFrame, most: int = BLOCK_CHARACTERS) -> Iterator[ItemBlock]:
-    """The items in blocks of about ``most`` code points, with all their word triples as seeds."""
+    """The items in blocks of about ``most`` code points, with all their word pairs as seeds."""
     texts = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL").distinct()
     count = max(1, math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / most))
     for k in range(count):
@@ -57,8 +70,11 @@ def item_blocks(benchmark: DataFrame, most: int = BLOCK_CHARACTERS) -> Iterator[
         item = np.repeat(np.arange(len(words)), [len(w) for w in words])
         first = np.cumsum([0, *(len(w) for w in words)])
         seeds, at = ngrams(np.concatenate(words), item, SEED_WORDS)
+        least = least_scores(np.array([len(w) for w in words]))
+        long = np.array([len(w) for w in words])[item[at]] >= LEAST_ITEM_WORDS
+        seeds, at = seeds[long], at[long]
         order = np.argsort(seeds, kind="stable")
-        yield ItemBlock([r.item_id for r in rows], words, seeds[order], item[at][order], (at - first[item[at]])[order])
+        yield ItemBlock([r.item_id for r in rows], words, least, seeds[order], item[at][order], (at - first[item[at]])[order])
 
 
 def seed_hits(chunk: TextChunk, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +88,10 @@ def seed_hits(chunk: TextChunk, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def rare_seeds(docs: DataFrame, block: ItemBlock) -> ItemBlock:
-    """The block with each item's rarest seeds only, by the number of documents that hold them."""
+    """The block with as many of each item's rarest seeds as every leak must share one of.
+
+    Rare are those that few documents hold.
+    """
     distinct = np.unique(block.seeds)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,9 +112,9 @@ def rare_seeds(docs: DataFrame, block: ItemBlock) -> ItemBlock:
     order = np.lexsort((block.places, often, block.items))
     items = block.items[order]
     rank = np.arange(len(items)) - np.searchsorted(items, items)
-    size = np.bincount(items, minlength=len(block.words))[items]
-    kept = np.sort(order[rank < np.maximum(LEAST_SEEDS, size * RARE_SHARE)])
-    return ItemBlock(block.item_ids, block.words, block.seeds[kept], block.items[kept], block.places[kept])
+    enough = np.array([len(w) for w in block.words]) - block.least + 1
+    kept = np.sort(order[rank < enough[items]])
+    return replace(block, seeds=block.seeds[kept], items=block.items[kept], places=block.places[kept])
 
 
 def align(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -124,26 +143,36 @@ def leaks(chunk: TextChunk, block: ItemBlock) -> tuple[np.ndarray, np.ndarray, n
     seed = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     at, item = np.repeat(at, count), block.items[seed]
     sizes = np.array([len(w) for w in block.words])
-    # Where the item would begin; near starts share a window, which has room on both sides.
-    begin = at - block.places[seed]
-    cell = (begin + sizes[item]) // sizes[item]
+    # Where the item would begin. Starts in one stretch of the item's length share a window.
+    cell = (at - block.places[seed]) // sizes[item]
     _, first = np.unique(np.stack([doc[at], item, cell]), axis=1, return_index=True)
-    at, item, begin = at[first], item[first], begin[first]
+    owner, item, cell = doc[at[first]], item[first], cell[first]
     bounds = np.searchsorted(doc, np.arange(len(chunk) + 1))
-    found = []
-    for k in np.unique(item):
-        mine = np.flatnonzero(item == k)
-        place = begin[mine][:, None] + np.arange(-sizes[k], 2 * sizes[k])
-        owner = doc[at[mine]]
-        inside = (place >= bounds[owner][:, None]) & (place < bounds[owner + 1][:, None])
-        windows = np.where(inside, words[np.clip(place, 0, len(words) - 1)], np.uint64(0))
-        found.append(np.stack([owner, np.full(len(mine), k), align(block.words[k], windows) / sizes[k]]))
+    pairs = np.zeros(len(words), np.uint64)
+    grams, places = ngrams(words, doc, SEED_WORDS)
+    pairs[places] = grams
+    order = np.argsort(item, kind="stable")
+    found = [np.zeros((3, 0))]
+    for mine in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
+        k = item[mine[0]]
+        size, least = sizes[k], block.least[k]
+        # A leak has at most size - least added words, before the seed or after it.
+        place = cell[mine][:, None] * size + np.arange(least - size, 3 * size - least)
+        inside = (place >= bounds[owner[mine]][:, None]) & (place < bounds[owner[mine] + 1][:, None])
+        place = np.clip(place, 0, len(words) - 1)
+        own = np.sort(ngrams(block.words[k], np.zeros(size, np.int64), SEED_WORDS)[0])
+        near = pairs[place]
+        shared = inside & (own[np.minimum(np.searchsorted(own, near), len(own) - 1)] == near)
+        enough = shared.sum(axis=1) >= least - 1
+        if enough.any():
+            windows = np.where(inside, words[place], np.uint64(0))[enough]
+            score = align(block.words[k], windows)
+            found.append(np.stack([owner[mine][enough], np.full(len(score), k), score / size])[:, score >= least])
     owner, item, similarity = np.concatenate(found, axis=1)
     order = np.lexsort((-similarity, item, owner))
     owner, item, similarity = owner[order].astype(np.int64), item[order].astype(np.int64), similarity[order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (item[1:] != item[:-1])
-    new &= similarity >= LEAST_SIMILARITY
     return owner[new], item[new], similarity[new]
 
 

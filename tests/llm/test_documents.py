@@ -155,6 +155,32 @@ def test_edited_benchmark_passages_are_found(spark, documents):
     assert decontaminate.benchmark_leaks(documents(texts), benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_above_the_limit_is_found(spark, documents):
+    """Copies with every 5th word changed, and with random edits, against an alignment of whole texts."""
+    items = [prose(n).split() for n in (20, 30, 30, 41)]
+    texts = [" ".join(prose(1) + "x" if k % 5 == 4 else w for k, w in enumerate(item)) for item in items]
+    texts += [" ".join(w + " added" if k % 2 else w for k, w in enumerate(items[1]))]
+    texts += [" ".join(item) for item in items]  # exact copies make the edited ones' word pairs less rare
+    for k in range(80):
+        copy = list(items[k % 4])
+        for _ in range(RANDOM.randrange(4, 12)):
+            at = RANDOM.randrange(len(copy))
+            copy[at : at + RANDOM.randrange(2)] = [RANDOM.choice(VOCABULARY)] * RANDOM.randrange(2)
+        texts.append(" ".join([prose(RANDOM.randrange(1, 70)), *copy, prose(RANDOM.randrange(1, 70))]))
+    number = {w: k for k, w in enumerate({w for t in [*texts, *map(" ".join, items)] for w in t.split()})}
+    expected = {}
+    for d, text in enumerate(texts):
+        for k, item in enumerate(items):
+            whole = np.array([[number[w] for w in text.split()]])
+            score = decontaminate.align(np.array([number[w] for w in item]), whole)[0] / len(item)
+            if score >= decontaminate.LEAST_SIMILARITY:
+                expected[d, k] = score
+    assert {(k, k) for k in range(4)} | {(4, 1)} <= set(expected) and len(expected) < len(texts)
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id int, text string")
+    rows = decontaminate.benchmark_leaks(documents(texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in rows} == pytest.approx(expected)
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [
         (0, "a/LICENSE", "Released under the MIT License."),
