@@ -13,6 +13,7 @@ item's n - 1 word pairs, and any n - s + 1 of them include one that it has.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -22,17 +23,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm.corpus import id_and_text, python_session, read_documents
-from feedwright.llm.textarrays import TextChunk, ngrams, text_chunks
+from feedwright.llm.textarrays import Spans, TextChunk, ngrams, text_chunks
 from feedwright.sources.tables import table_path
 
 SEED_WORDS = 2
 # A leak's alignment score as a share of the item's words; a match gives 1, a change or gap takes 1.
 LEAST_SIMILARITY = 0.5
+# The least score of a leak; a shorter item must be there as a whole. Stock phrases stay below it.
+LEAST_WORDS = 8
 # Shorter items are not looked for.
 LEAST_ITEM_WORDS = 3
 # Code points of items that are broadcast at once.
 BLOCK_CHARACTERS = 16_000_000
 
+_AROUND_WORDS = np.zeros(256, bool)
+_AROUND_WORDS[list((string.punctuation + string.whitespace).encode())] = True
+
 
 @dataclass
 class ItemBlock:
@@ -51,7 +57,15 @@ class ItemBlock:
 
 def least_scores(sizes: np.ndarray) -> np.ndarray:
     """The alignment score from which a text holds an item of so many words."""
-    return np.ceil(sizes * LEAST_SIMILARITY).astype(np.int64)
+    return np.maximum(np.ceil(sizes * LEAST_SIMILARITY).astype(np.int64), np.minimum(sizes, LEAST_WORDS))
+
+
+def bare_words(chunk: TextChunk) -> Spans:
+    """The chunk's words without ASCII punctuation around them; words of nothing else stay."""
+    found = chunk.words()
+    bare = chunk.stripped(found, _AROUND_WORDS)
+    some = bare.start < bare.end
+    return Spans(found.doc, np.where(some, bare.start, found.start), np.where(some, bare.end, found.end))
 
 
 def item_blocks(benchmark: DataFrame, most: int = BLOCK_CHARACTERS) -> Iterator[ItemBlock]:
@@ -62,7 +76,7 @@ def item_blocks(benchmark: DataFrame, most: int = BLOCK_CHARACTERS) -> Iterator[
         rows = texts.where(F.pmod(F.xxhash64("text"), F.lit(count)) == k).orderBy("item_id", "text").collect()
         words: list[np.ndarray] = []
         for chunk in text_chunks(pa.array([r.text for r in rows], pa.large_string())):
-            found = chunk.words()
+            found = bare_words(chunk)
             cuts = np.searchsorted(found.doc, np.arange(1, len(chunk)))
             words += np.split(chunk.hashes(found, lower=True), cuts)
         if not words:
@@ -79,7 +93,7 @@ def item_blocks(benchmark: DataFrame, most: int = BLOCK_CHARACTERS) -> Iterator[
 
 def seed_hits(chunk: TextChunk, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of the chunk, each word's text, and for each seed found its number and word place."""
-    found = chunk.words()
+    found = bare_words(chunk)
     words = chunk.hashes(found, lower=True)
     grams, at = ngrams(words, found.doc, SEED_WORDS)
     number = np.minimum(np.searchsorted(seeds, grams), max(0, len(seeds) - 1))
@@ -179,8 +193,9 @@ def leaks(chunk: TextChunk, block: ItemBlock) -> tuple[np.ndarray, np.ndarray, n
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items that documents hold: doc_id, item_id and similarity, the best of each pair.
 
-    ``similarity`` is 1 for an exact copy. Words are compared with A-Z in lower case. Null texts
-    hold nothing, and items of fewer than three words are not looked for.
+    ``similarity`` is 1 for an exact copy. Words are compared with A-Z in lower case and without
+    punctuation around them. Items of up to eight words count only as a whole. Null texts hold
+    nothing, and items of fewer than three words are not looked for.
     """
     spark = python_session(docs.sparkSession)
     kind = benchmark.schema["item_id"].dataType.simpleString()

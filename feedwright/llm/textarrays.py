@@ -126,9 +126,9 @@ class TextChunk:
         end[last] = self.bounds[1:]
         return Spans(doc, start, end)
 
-    def stripped(self, spans: Spans) -> Spans:
-        """The spans without white space at both ends."""
-        solid = np.flatnonzero(~_SPACE[self.data])
+    def stripped(self, spans: Spans, without: np.ndarray = _SPACE) -> Spans:
+        """The spans without white space at both ends, or without the bytes at which ``without`` is true."""
+        solid = np.flatnonzero(~without[self.data])
         a, b = np.searchsorted(solid, spans.start), np.searchsorted(solid, spans.end)
         some = a < b
         solid = np.append(solid, 0)

@@ -181,6 +181,20 @@ def test_every_copy_above_the_limit_is_found(spark, documents):
     assert {(r.doc_id, r.item_id): r.similarity for r in rows} == pytest.approx(expected)
 
 
+def test_short_benchmark_items_count_as_a_whole(spark, documents):
+    items = ["What is the capital of France?", "Name the three largest cities of northern Italy by population"]
+    texts = [
+        "This is what is the matter: what is the capital of a firm?",
+        'They asked: "What is the capital of France"',
+        "the three largest cities of northern Spain",
+        "name the three largest cities of southern Italy by population",
+    ]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id int, text string")
+    rows = decontaminate.benchmark_leaks(documents(texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(1, 0), (3, 1)]
+    assert sorted(r.doc_id for r in decontaminate.without_leaks(documents(texts), benchmark).collect()) == [0, 2]
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [
         (0, "a/LICENSE", "Released under the MIT License."),
