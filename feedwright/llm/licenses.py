@@ -1,4 +1,8 @@
-"""Licences of files: headers matched to templates by TF-IDF, and inherited from parent folders."""
+"""Licences of files: passages matched to licence texts by TF-IDF, and inherited from parent folders.
+
+Every template, a declaration or a whole licence, is compared with every passage of its length,
+wherever lines end. Tags that name a licence by its SPDX identifier are read as they are.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +10,22 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedwright.llm.corpus import python_session, stored
 from feedwright.llm.textarrays import text_chunks
 
-# Opening sentences by which each licence is declared, under its SPDX identifier.
-TEMPLATES = (
+_GNU = (
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+    "the Free Software Foundation; either version {2} of the License, or (at your option) any later version"
+)
+# Sentences by which each licence is declared, under its SPDX identifier.
+DECLARATIONS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License"),
     ("MIT", "Released under the MIT License"),
@@ -25,6 +33,13 @@ TEMPLATES = (
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("GPL-2.0", _GNU.format("program", "General Public License", "2")),
+    ("GPL-3.0", _GNU.format("program", "General Public License", "3")),
+    ("LGPL-2.0", _GNU.format("library", "Library General Public License", "2")),
+    ("LGPL-2.1", _GNU.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("program", "Affero General Public License", "3")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
@@ -34,61 +49,108 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 )
 LEAST_SIMILARITY = 0.7
-# A sentence is compared if it has one of these, in any case.
-MARKS = re.compile("licen[cs]e|permission is hereby|public domain", re.IGNORECASE)
+# Texts without any of these declare nothing.
+MARKS = re.compile(r"licen[cs]e|permission|redistribution|public\W+domain", re.IGNORECASE)
 # Files whose licence holds for their folder and everything below it.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 
-_SENTENCE = re.compile(r"\n|(?<=[.;])\s+")
-_WORD = r"[a-z0-9]+(?:[.+-][a-z0-9]+)*"
-
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)", re.IGNORECASE)
+_WORD = re.compile(r"[a-z0-9]+(?:[.+-][a-z0-9]+)*")
 
-def words_of(text: str) -> Counter[str]:
-    return Counter(re.findall(_WORD, text.lower()))
 
+def words_of(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
 
-def declarations(files: DataFrame) -> DataFrame:
-    """doc_id, path and ``sentences``: those of the whole text that may declare a licence."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch.column(2)):
-                found = [
-                    [s for s in _SENTENCE.split(text) if MARKS.search(s)] if MARKS.search(text) else []
-                    for text in chunk.texts()
-                ]
-                ids, paths = (batch.column(k).slice(chunk.rows.start, len(chunk)) for k in (0, 1))
-                yield pa.RecordBatch.from_arrays([ids, paths, pa.array(found, pa.list_(pa.string()))], ["doc_id", "path", "sentences"])
+def templates() -> list[tuple[str, list[str]]]:
+    """The declarations and the whole licence texts, as words."""
+    files = sorted((f for f in resources.files("feedwright.llm").joinpath("license_texts").iterdir()), key=lambda f: f.name)
+    whole = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt")]
+    return [(name, words_of(text)) for name, text in (*DECLARATIONS, *whole)]
 
-    python_session(files.sparkSession)
-    columns = [F.col("doc_id").cast("long"), F.col("path").cast("string"), F.col("text").cast("string")]
-    return files.select(*columns).mapInArrow(find, "doc_id long, path string, sentences array<string>")
 
+def word_weights(files: DataFrame, vocabulary: set[str]) -> dict[str, float]:
+    """Inverse document frequency of the words among texts that may declare a licence; '' for any other word."""
 
-def word_weights(found: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of the templates' words among the declarations; '' for any other word."""
-    vocabulary = sorted({w for _, text in TEMPLATES for w in words_of(text)})
-    texts = found.where(F.size("sentences") > 0).select(F.lower(F.array_join("sentences", "\n")).alias("text"))
-    words = texts.select(F.explode(F.array_distinct(F.expr(f"regexp_extract_all(text, '{_WORD}', 0)"))).alias("word"))
-    counts = dict(words.where(F.col("word").isin(vocabulary)).groupBy("word").count().collect())
-    total = texts.count()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for batch in batches:
+            for chunk in text_chunks(batch.column(0)):
+                for text in filter(MARKS.search, chunk.texts()):
+                    counts.update(["", *vocabulary.intersection(words_of(text))])
+        yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+    found = files.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
+    counts = dict(found.groupBy("word").agg(F.sum("n")).collect())  # a row per template word at most
+    total = counts.pop("", 0)
     return {w: 1 + math.log((1 + total) / (1 + counts.get(w, 0))) for w in ["", *vocabulary]}
 
 
-def best_template(sentence: str, weights: dict[str, float]) -> tuple[float, str]:
-    """The greatest cosine of the sentence with a template, and the template's licence."""
+class LicenseMatcher:
+    """Finds the template that is most like a passage of a text."""
+
+    def __init__(self, known: list[tuple[str, list[str]]], weights: dict[str, float]):
+        self.weights = weights
+        self.known = []
+        for name, words in known:
+            square = {w: n * weights[w] ** 2 for w, n in Counter(words).items()}
+            self.known.append((name, len(words), square, math.sqrt(sum(x * x / weights[w] ** 2 for w, x in square.items()))))
+
+    def best(self, text: str) -> tuple[float, str] | None:
+        """The greatest cosine of a passage with a template of its length, and the template's licence."""
+        tags = [(1.0, re.sub(r"(-only|-or-later|\+)(?= |$)", "", " ".join(tag.split()))) for tag in _TAG.findall(text)]
+        if tags:
+            return max(tags)
+        words = words_of(text)
+        number = {w: k for k, w in enumerate(dict.fromkeys(words))}
+        ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        squares = np.array([self.weights.get(w, self.weights[""]) ** 2 for w in number])
+        lengths = np.concatenate([[0], np.cumsum(squares[ids])])
+        found = []
+        for name, size, square, norm in self.known:
+            size = min(size, len(words))
+            products = np.concatenate([[0], np.cumsum(np.array([square.get(w, 0.0) for w in number])[ids])])
+            product = products[size:] - products[: len(products) - size]
+            # Repeated words only make a passage's vector longer than this.
+            least = np.sqrt(lengths[size:] - lengths[: len(lengths) - size])
+            if (product >= LEAST_SIMILARITY * norm * least * (1 - 1e-9)).any():
+                cosine = float((product / (norm * passage_norms(ids, squares, size))).max())
+                found.append((min(1.0, round(cosine, 9)), name))
+        return max((f for f in found if f[0] >= LEAST_SIMILARITY), default=None)
+
+
+def passage_norms(ids: np.ndarray, squares: np.ndarray, size: int) -> np.ndarray:
+    """Length of the weighted word vector of every passage of ``size`` words."""
+    counts, total, out = [0] * len(squares), 0.0, []
+    words, square = ids.tolist(), squares.tolist()
+    for k, w in enumerate(words):
+        total += (2 * counts[w] + 1) * square[w]
+        counts[w] += 1
+        if k >= size:
+            gone = words[k - size]
+            counts[gone] -= 1
+            total -= (2 * counts[gone] + 1) * square[gone]
+        if k >= size - 1:
+            out.append(total)
+    return np.sqrt(out)
+
+
+def own_licenses(files: DataFrame) -> DataFrame:
+    """doc_id, path, and the similarity and license that the text itself declares, or nulls."""
+    python_session(files.sparkSession)
+    known = templates()
+    matcher = LicenseMatcher(known, word_weights(files, {w for _, words in known for w in words}))
 
-    def vector(text: str) -> dict[str, float]:
-        return {w: n * weights.get(w, weights[""]) for w, n in words_of(text).items()}
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column(2)):
+                best = [(MARKS.search(text) and matcher.best(text)) or (None, None) for text in chunk.texts()]
+                ids, paths = (batch.column(k).slice(chunk.rows.start, len(chunk)) for k in (0, 1))
+                similarity, name = pa.array([b[0] for b in best], pa.float64()), pa.array([b[1] for b in best], pa.string())
+                yield pa.RecordBatch.from_arrays([ids, paths, similarity, name], ["doc_id", "path", "similarity", "license"])
 
-    own = vector(sentence)
-    norm = math.hypot(*own.values())
-    best = (0.0, "")
-    for name, text in TEMPLATES:
-        other = vector(text)
-        product = sum(x * other[w] for w, x in own.items() if w in other)
-        best = max(best, (product / (norm * math.hypot(*other.values())) if product else 0.0, name))
-    return best
+    columns = [F.col("doc_id").cast("long"), F.col("path").cast("string"), F.col("text").cast("string")]
+    return files.select(*columns).mapInArrow(find, "doc_id long, path string, similarity double, license string")
 
 
 def file_licenses(files: DataFrame) -> DataFrame:
@@ -100,18 +162,7 @@ def file_licenses(files: DataFrame) -> DataFrame:
     declarations the most similar one counts, then the greater identifier. A null path inherits
     nothing; repeated rows are all returned.
     """
-    found = stored(declarations(files), "declarations")
-    weights = word_weights(found)
-
-    kind = T.StructType([T.StructField("similarity", T.DoubleType()), T.StructField("license", T.StringType())])
-
-    @F.pandas_udf(kind)
-    def declared(sentences: pd.Series) -> pd.DataFrame:
-        best = [max((best_template(s, weights) for s in x), default=(0.0, "")) for x in sentences]
-        rows = [(a, b) if a >= LEAST_SIMILARITY else (None, None) for a, b in best]
-        return pd.DataFrame(rows, columns=["similarity", "license"])
-
-    rows = found.withColumn("own", declared("sentences")).select("doc_id", "path", "own.*")
+    rows = own_licenses(files)
     folder = F.when(F.instr("path", "/") > 0, F.regexp_replace("path", "/[^/]*$", "")).otherwise(F.when(F.col("path").isNotNull(), ""))
     rows = stored(rows.withColumn("folder", folder), "own-licenses")
     named = rows.where("license IS NOT NULL").where(F.regexp_extract("path", "[^/]*$", 0).rlike(LICENSE_FILE))

@@ -207,3 +207,23 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     ]
     rows = licenses.file_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
     assert {r.doc_id: r.license for r in rows} == {0: "MIT", 1: "GPL-3.0", 2: "GPL-3.0", 3: "Apache-2.0", 4: None, 5: None, 6: None}
+
+
+def test_usual_headers_and_whole_licences_are_told_apart(spark):
+    texts = {name: " ".join(words) for name, words in licenses.templates()}  # the whole text of each comes last
+    gnu = """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+import os
+"""
+    names = ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "Unlicense", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "Apache-2.0", "MPL-2.0")
+    cases = [(name, "Copyright (c) 2020 A. Author\n" + re.sub("((?:[^ ]+ ){9})", r"\1\n", texts[name])) for name in names]
+    cases += [("GPL-3.0", gnu.format(3)), ("GPL-2.0", gnu.format(2)), ("ISC", "// SPDX-License-Identifier: ISC\nint x;")]
+    cases += [("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"), (None, "You need permission and a driving license to enter.")]
+    files = [(k, f"{k}/{'LICENSE' if k < len(names) else 'x.c'}", text) for k, (_, text) in enumerate(cases)]
+    files += [(100 + k, f"{k}/src/x.c", "int x;") for k in range(len(names))]
+    rows = licenses.file_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
+    expected = {k: name for k, (name, _) in enumerate(cases)} | {100 + k: name for k, name in enumerate(names)}
+    assert {r.doc_id: r.license for r in rows} == expected
