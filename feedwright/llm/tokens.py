@@ -5,11 +5,15 @@ crosses the border between white space and other characters. So a text can be cu
 borders, and the ids of its pieces, one after another, are the ids of the text. A piece is a
 word with the space before it, and most pieces of a corpus repeat. A worker keeps the ids of
 pieces that it has seen, up to a bound.
+
+A special token in a text, such as ``<|endoftext|>``, is a piece of its own, and the text
+before and after it is cut as if it were a text by itself.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -39,8 +43,17 @@ def white_space(data: np.ndarray) -> np.ndarray:
     return space
 
 
-def pieces(chunk: TextChunk) -> Spans:
-    """The chunk's texts cut at words and at the white space character before each word.
+def token_borders(chunk: TextChunk, special: re.Pattern[bytes]) -> list[int]:
+    """Where special tokens begin and end in the chunk's texts."""
+    data = chunk.data.tobytes()
+    if not special.search(data):
+        return []
+    bounds = chunk.bounds.tolist()
+    return [at for a, b in zip(bounds, bounds[1:]) for m in special.finditer(data, a, b) for at in m.span()]
+
+
+def pieces(chunk: TextChunk, special: re.Pattern[bytes] | None = None) -> Spans:
+    """The chunk's texts cut at special tokens, at words and at the white space character before each word.
 
     Byte-level tokenizers give that last character to the word if it is a space, and else
     keep it apart from the white space before it; so it begins a piece, and so does the word
@@ -48,6 +61,9 @@ def pieces(chunk: TextChunk) -> Spans:
     """
     data, n = chunk.data, len(chunk.data)
     space, cut = white_space(data), chunk.first_bytes()
+    if special:
+        borders = np.array(token_borders(chunk, special), np.int64)
+        cut[borders[borders < n]] = True
     word = np.flatnonzero(space[:-1] & ~space[1:] & ~cut[1:]) + 1
     cut[1:] |= ~space[:-1] & space[1:]
     last = word - 1  # the white space character before each word
@@ -67,7 +83,12 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added):
+            raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
+        # The longest of several that begin at one place counts.
+        contents = sorted((t.content.encode() for t in added), key=len, reverse=True)
+        self.special = re.compile(b"|".join(map(re.escape, contents))) if contents else None
         self._forget()
 
     def _forget(self) -> None:
@@ -99,7 +120,7 @@ class PieceTokenizer:
 
     def encode(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the chunk's texts in order, and the number of ids of each text."""
-        cut = pieces(chunk)
+        cut = pieces(chunk, self.special)
         if not len(cut):
             return np.zeros(0, np.uint32), np.zeros(len(chunk), np.int64)
         codes, keys = pd.factorize(chunk.hashes(cut))

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from feedwright.llm import packing, tokenstore
 from feedwright.llm.textarrays import text_chunks
@@ -20,19 +21,19 @@ FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 TEXTS = [None, "", " ", "a b\n\nc  d  e", "It's 12,5 <|endoftext|> x", "word " * 5000, "same", "same"]
 
 
-def ids_of(encoder, text):
-    return encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+def ids_of(tokenizer, text):
+    return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_give_the_ids_of_the_whole_text(name):
     random.seed(1)
-    signs = "ab \n\t é́'st.,1  　\u0085中\r"
+    signs = [*"ab \n\t é́'st.,1  　\u0085中\r", "<|endoftext|>", "<|startoftext|>", "<|endof", "text|>"]
     texts = ["".join(random.choice(signs) for _ in range(random.randrange(30))) for _ in range(3000)] + TEXTS
-    encoder = PieceTokenizer(tokenizer_file(name))
+    encoder, tokenizer = PieceTokenizer(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
     for chunk in text_chunks(pa.array(texts), 5000):
         ids, sizes = encoder.encode(chunk)
-        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [ids_of(encoder, t) for t in chunk.texts()]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [ids_of(tokenizer, t) for t in chunk.texts()]
 
 
 @pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 70_000])
@@ -55,9 +56,9 @@ def test_token_file_round_trip(n, most):
 def test_files_hold_all_documents_in_order(spark, documents):
     folder = scratch_folder(spark, "token-files")
     tokenstore.write_token_files(documents(TEXTS), folder, tokenizer_file(FILES[0]), end_id=2)
-    encoder, start = PieceTokenizer(tokenizer_file(FILES[0])), 0
+    tokenizer, start = Tokenizer.from_file(tokenizer_file(FILES[0])), 0
     for k, row in enumerate(sorted(tokenstore.read_token_files(spark, folder).collect())):
-        ids = np.array([*ids_of(encoder, TEXTS[k]), 2], "<u4").tobytes()
+        ids = np.array([*ids_of(tokenizer, TEXTS[k]), 2], "<u4").tobytes()
         assert (row.doc_id, row.start, bytes(row.ids), row.ids_crc32) == (k, start, ids, zlib.crc32(ids))
         start += row.n_tokens
 
@@ -85,8 +86,8 @@ def test_best_fit_takes_the_tightest_bin():
 def test_sequences_are_gapless_and_whole(spark, documents):
     docs, tokenizer = documents(TEXTS), tokenizer_file(FILES[1])
     rows = packing.pack_documents(docs, tokenizer, end_id=1, capacity=64).collect()
-    encoder = PieceTokenizer(tokenizer)
-    assert sum(r.length for r in rows) == sum(len(ids_of(encoder, t)) + 1 for t in TEXTS)
+    plain = Tokenizer.from_file(tokenizer)
+    assert sum(r.length for r in rows) == sum(len(ids_of(plain, t)) + 1 for t in TEXTS)
     by_sequence = {}
     for r in rows:
         by_sequence.setdefault(r.sequence_id, []).append((r.offset, r.length))
