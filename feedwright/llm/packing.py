@@ -17,8 +17,9 @@ from feedwright.llm.tokens import piece_tokenizer, tokenizer_file, with_end
 
 # Tokens that a sequence holds at most.
 CAPACITY = 4096
-# Pieces packed together. Best fit among so many wastes well under a tenth of a percent.
-GROUP_PIECES = 8192
+# Pieces packed together at least, for a good fit, and the full sequences that their tokens make at
+# least: a group may leave one part-filled sequence, so short pieces waste a tenth of a percent at most.
+GROUP_PIECES, GROUP_SEQUENCES = 8192, 1024
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -110,11 +111,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     """Give each piece a sequence and a place in it; other columns stay.
 
     ``pieces`` is counted first, so it should be a stored table. Pieces are dealt by a hash of
-    document and piece into groups of about ``group_pieces``, whatever their source, and each
-    group is packed by one task. Columns added: sequence_id and offset. Sequences are gapless
-    from offset 0 and hold at most ``capacity`` tokens; a piece must not be longer.
+    document and piece into groups, whatever their source, and each group is packed by one task.
+    A group has about ``group_pieces``, or more if those are short. Columns added: sequence_id
+    and offset. Sequences are gapless from offset 0 and hold at most ``capacity`` tokens; a piece
+    must not be longer.
     """
-    groups = max(1, math.ceil(pieces.count() / group_pieces))
+    count, tokens = pieces.agg(F.count("*"), F.sum("length")).first()
+    groups = max(1, min(math.ceil(count / group_pieces), (tokens or 0) // (GROUP_SEQUENCES * capacity)))
     names = pieces.columns
 
     def pack(table: pa.Table) -> pa.Table:

@@ -95,3 +95,9 @@ def test_sequences_are_gapless_and_whole(spark, documents):
         ends = [0, *(a + n for a, n in sorted(parts))]
         assert [a for a, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 64
     assert packing.pack_documents(documents([]), tokenizer, end_id=1).count() == 0
+
+
+def test_short_pieces_fill_their_sequences(spark):
+    columns = ["id AS doc_id", "0 AS piece", "0L AS start", "20L AS length", "0L AS ids_crc32"]
+    rows = packing.pack_pieces(spark.range(60_000).selectExpr(*columns))
+    assert rows.select("sequence_id").distinct().count() == -(-60_000 // (packing.CAPACITY // 20))
