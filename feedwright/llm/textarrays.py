@@ -86,6 +86,10 @@ class TextChunk:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def part(self, start: int, end: int) -> TextChunk:
+        """The bytes [start, end) as a chunk with the same texts, of which those outside are empty."""
+        return TextChunk(self.rows, self.data[start:end], np.clip(self.bounds, start, end) - start)
+
     def text(self, start: int, end: int) -> str:
         return self.data[start:end].tobytes().decode("utf-8", "replace")
 

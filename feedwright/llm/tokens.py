@@ -14,14 +14,21 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 
 from feedwright.llm.textarrays import Spans, TextChunk
 
-# Distinct pieces a worker keeps (some 40 bytes each); beyond that it starts anew.
-MOST_PIECES = 4_000_000
+# Distinct pieces a worker keeps, and their ids: some 20 MB. Beyond either it starts anew.
+MOST_PIECES = 600_000
+MOST_IDS = 2_000_000
+# New pieces encoded at a time; the library takes about a kilobyte for each.
+AT_ONCE = 10_000
+# Bytes of text cut into pieces at a time, some 100 bytes of memory each.
+MOST_BYTES = 1 << 20
 
 _ASCII_SPACE = np.zeros(256, bool)
 _ASCII_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -75,73 +82,110 @@ def pieces(chunk: TextChunk, special: re.Pattern[bytes] | None = None) -> Spans:
     return Spans(chunk.docs_of(start), start, np.append(start[1:], n))
 
 
-class PieceTokenizer:
-    """Encodes chunks of texts with one tokenizer file."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added):
-            raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
-        # The longest of several that begin at one place counts.
-        contents = sorted((t.content.encode() for t in added), key=len, reverse=True)
-        self.special = re.compile(b"|".join(map(re.escape, contents))) if contents else None
+def parts(chunk: TextChunk, most: int = MOST_BYTES) -> Iterator[TextChunk]:
+    """A chunk in parts of about ``most`` bytes, cut where a word ends, so that every part has whole pieces."""
+    data, at = chunk.data, 0
+    while len(data) - at > most:
+        for a in range(at + most, len(data), most):
+            window = _ASCII_SPACE[data[a - 1 : a + most]]
+            ends = np.flatnonzero(~window[:-1] & window[1:])
+            if len(ends):
+                cut = a + int(ends[0])
+                break
+        else:
+            break
+        yield chunk.part(at, cut)
+        at = cut
+    yield chunk.part(at, len(data)) if at else chunk
+
+
+class KnownPieces:
+    """The ids of pieces that were met before, found by the pieces' hashes. ``learn`` encodes new ones."""
+
+    def __init__(self, learn: Callable[[list[str]], list[list[int]]]):
+        self.learn = learn
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, np.uint32)
 
-    def _find(self, keys: np.ndarray) -> np.ndarray:
-        """Slots of the keys, -1 for unknown ones."""
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        """Places of the keys, -1 for unknown ones."""
         if not len(self.keys):
             return np.full(len(keys), -1)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.slots[at], -1)
-
-    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        new = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-        if self.used + len(new) > len(self.ids):
-            self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + len(new), np.uint32)])
-        self.ids[self.used : self.used + len(new)] = new
-        slots = len(self.starts) + np.arange(len(keys))
-        self.starts = np.concatenate([self.starts, self.used + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.used += len(new)
+        return np.where(self.keys[at] == keys, at, -1)
+
+    def _add(self, keys: np.ndarray, texts: Iterator[str]) -> None:
+        sizes, ids = np.zeros(len(keys), np.uint32), []
+        for a in range(0, len(keys), AT_ONCE):
+            found = self.learn(list(islice(texts, AT_ONCE)))
+            sizes[a : a + len(found)] = list(map(len, found))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        starts = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes
+        self.ids = np.concatenate([self.ids, *ids])
         order = np.argsort(keys)
         at = np.searchsorted(self.keys, keys[order])
-        self.keys, self.slots = np.insert(self.keys, at, keys[order]), np.insert(self.slots, at, slots[order])
+        self.keys = np.insert(self.keys, at, keys[order])
+        self.starts, self.sizes = np.insert(self.starts, at, starts[order]), np.insert(self.sizes, at, sizes[order])
 
-    def encode(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the chunk's texts in order, and the number of ids of each text."""
-        cut = pieces(chunk, self.special)
+    def encode(self, chunk: TextChunk, cut: Spans) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the chunk's pieces in order, and the number of ids of each text."""
         if not len(cut):
             return np.zeros(0, np.uint32), np.zeros(len(chunk), np.int64)
         codes, keys = pd.factorize(chunk.hashes(cut))
-        if len(self.keys) + len(keys) > MOST_PIECES:
-            self._forget()
-        slots = self._find(keys)
-        new = np.flatnonzero(slots < 0)
+        place = self._places(keys)
+        new = np.flatnonzero(place < 0)
         if len(new):
+            if len(self.keys) + len(new) > MOST_PIECES or len(self.ids) > MOST_IDS:
+                self._forget()
+                new = np.arange(len(keys))
             example = np.empty(len(keys), np.int64)
             example[codes] = np.arange(len(codes))
             example = example[new]
-            texts = [chunk.text(a, b) for a, b in zip(cut.start[example].tolist(), cut.end[example].tolist())]
-            self._learn(keys[new], texts)
-            slots = self._find(keys)
-        slot = slots[codes]
-        sizes = self.sizes[slot]
+            self._add(keys[new], (chunk.text(a, b) for a, b in zip(cut.start[example].tolist(), cut.end[example].tolist())))
+            place = self._places(keys)
+        place = place[codes]
+        sizes = self.sizes[place].astype(np.int64)
         ends = np.cumsum(sizes)
-        at = np.arange(int(ends[-1])) + np.repeat(self.starts[slot] - (ends - sizes), sizes)
+        at = np.arange(int(ends[-1])) + np.repeat(self.starts[place] - (ends - sizes), sizes)
         return self.ids[at], np.bincount(cut.doc, weights=sizes, minlength=len(chunk)).astype(np.int64)
 
 
+def in_parts(chunk: TextChunk, encode: Callable[[TextChunk], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """``encode`` on parts of a chunk, put together again."""
+    ids, sizes = zip(*map(encode, parts(chunk)))
+    return np.concatenate(ids), np.sum(sizes, axis=0)
+
+
+class PieceTokenizer:
+    """Encodes chunks of texts with one tokenizer file. With ``plain``, special tokens in texts are ordinary text."""
+
+    def __init__(self, path: str, plain: bool = False):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
+        added = [] if plain else self.tokenizer.get_added_tokens_decoder().values()
+        if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added):
+            raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
+        # The longest of several that begin at one place counts.
+        contents = sorted((t.content.encode() for t in added), key=len, reverse=True)
+        if any(_ASCII_SPACE[list(content)].any() for content in contents):
+            raise ValueError(f"{path}: added tokens with white space are not supported")
+        self.special = re.compile(b"|".join(map(re.escape, contents))) if contents else None
+        self.known = KnownPieces(self._learn)
+
+    def _learn(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the chunk's texts in order, and the number of ids of each text."""
+        return in_parts(chunk, lambda part: self.known.encode(part, pieces(part, self.special)))
+
+
 _OPEN: dict[str, PieceTokenizer] = {}
 
 
