@@ -176,9 +176,9 @@ class PieceTokenizer:
         if any(_ASCII_SPACE[list(content)].any() for content in contents):
             raise ValueError(f"{path}: added tokens with white space are not supported")
         self.special = re.compile(b"|".join(map(re.escape, contents))) if contents else None
-        self.known = KnownPieces(self._learn)
+        self.known = KnownPieces(self.encode_texts)
 
-    def _learn(self, texts: list[str]) -> list[list[int]]:
+    def encode_texts(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
