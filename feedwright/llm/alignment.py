@@ -32,7 +32,7 @@ from feedwright.llm.tokens import KnownPieces, PieceTokenizer, in_parts, pieces,
 # Stands for a piece whose tokens don't spell its bytes. Texts that hold one are not aligned.
 MISFIT = 0xFFFFFFFF
 # Bytes of texts that are aligned at a time and counted together, one text at least.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 SPACE = "▁"  # how word-piece vocabularies write a space
 
 ALIGNED = (
