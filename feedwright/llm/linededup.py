@@ -98,21 +98,24 @@ def _deduplicated(docs: DataFrame, least_length: int, least_documents: int) -> D
 
 
 def drop_repeated_lines(
-    docs: DataFrame, least_length: int = LEAST_LENGTH, least_documents: int = LEAST_DOCUMENTS
+    docs: DataFrame, least_length: int = LEAST_LENGTH, least_documents: int = LEAST_DOCUMENTS, keep_emptied: bool = True
 ) -> DataFrame:
     """The documents with repeated lines kept only in the smallest doc_id that holds them.
 
-    All rows and columns stay; only ``text`` changes. Lines are compared without outer white
+    All columns stay; only ``text`` changes. All rows stay too, unless ``keep_emptied`` is false:
+    then documents that lost their last words go, such as exact copies of earlier ones. Lines are compared without outer white
     space and with A-Z in lower case; lines under ``least_length`` code points always stay, as
     do null texts and rows with a null doc_id. Rows that share a doc_id count as one document.
     """
     out = _deduplicated(docs, least_length, least_documents)
+    if not keep_emptied:
+        out = out.where((F.col("n_dropped") == 0) | F.col("kept").rlike(r"[^\x20\x09-\x0D]"))
     return out.select(*[F.col("kept").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
-def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_report(docs: DataFrame, least_length: int = LEAST_LENGTH, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """What line deduplication does to each document: n_lines, n_dropped and the new text's SHA-256."""
-    out = _deduplicated(read_documents(spark, data_dir), LEAST_LENGTH, LEAST_DOCUMENTS)
+    out = _deduplicated(docs, least_length, least_documents)
     text = F.coalesce(F.col("row.text"), F.lit(""))
     n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     return out.select(
@@ -121,3 +124,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_dropped").cast("long").alias("n_dropped"),
         F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"),
     )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line deduplication of the documents, as a report."""
+    return line_report(read_documents(spark, data_dir))

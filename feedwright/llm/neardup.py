@@ -196,13 +196,16 @@ def remaining_pairs(found: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that may share enough differences from one head.
 
     At the first difference that two sets share, both must have as many left as they need to share.
+    Then one of them at least has enough left by its own need. Only such rows look for others, so
+    pages that share no more than a template don't meet each other.
     """
     key = ["b", "shingle"]
     mixed = found.groupBy(*key).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     found = found.join(mixed.select(*key), key)
     others = found.selectExpr(*key, "a other", "component there", "linked near", "rest others_rest", "need others_need")
     enough = 2 * (100 + percent) * F.least("rest", "others_rest") >= F.col("need") + F.col("others_need")
-    met = found.where("NOT linked").join(others, key).where("component != there AND (near OR a < other)").where(enough)
+    strong = found.where((100 + percent) * F.col("rest") >= F.col("need"))
+    met = strong.join(others, key).where("component != there AND NOT (linked AND near)").where(enough)
     return met.select(F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b")).distinct()
 
 

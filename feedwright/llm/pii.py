@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.llm.corpus import read_documents
-from feedwright.llm.spans import Span, overlaps, scan, summary
+from feedwright.llm.spans import Span, apart_from, scan, summary
 from feedwright.llm.textarrays import TextChunk
 
 # Kinds whose pattern and check alone decide.
@@ -118,12 +118,13 @@ def personal_data(text: str) -> list[Span]:
             found.append(Span(m.start(), m.end(), "card"))
     found += [Span(m.start(), m.end(), "phone") for m in _PHONE.finditer(text) if 9 <= len(digits_of(m[0])) <= 15]
     for rule in SCORED_RULES:
+        apart = apart_from(found)  # matches of one rule never overlap each other
         for m in rule.pattern.finditer(text):
             if rule.check(m[0]):
                 near = text[max(0, m.start() - CONTEXT) : m.start()] + " " + text[m.end() : m.end() + CONTEXT]
                 score = min(1.0, rule.score + CONTEXT_WEIGHT * bool(rule.words.search(near.lower())))
                 span = Span(m.start(), m.end(), rule.kind, score)
-                if score >= LEAST_SCORE and not overlaps(span, found):
+                if score >= LEAST_SCORE and apart(span):
                     found.append(span)
     return found
 

@@ -173,7 +173,10 @@ def judge(chunk: TextChunk, model: QualityModel) -> dict[str, np.ndarray]:
 
 
 def quality_report(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """One row per document: doc_id, the base figures, base_failed, kept and score. A null text has no words."""
+    """One row per document: doc_id, the base figures, base_failed, kept and score.
+
+    A null text has no words. Repeated rows are judged alike and all returned; an empty table gives no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +192,7 @@ def quality_report(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The documents that the rules and the model keep, with all their columns."""
+    """The documents that the rules and the model keep, with all their columns; repeated rows stay repeated."""
     python_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index("text")

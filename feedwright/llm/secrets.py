@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.llm.corpus import read_documents
-from feedwright.llm.spans import Span, overlaps, scan, summary
+from feedwright.llm.spans import Span, apart_from, scan, summary
 from feedwright.llm.textarrays import TextChunk
 from feedwright.llm.trigrams import TrigramIndex, matching, trigram_query
 
@@ -61,9 +61,10 @@ class SecretScanner:
         found: list[list[Span]] = [[] for _ in texts]
         for rule, query, special in self.rules:
             for k in matching(query, postings, len(texts)).tolist():
+                apart = apart_from(found[k]) if special else None  # matches of one rule never overlap each other
                 for m in rule.pattern.finditer(texts[k]):
                     span = Span(m.start(), m.end(), rule.kind)
-                    if len(m[rule.group]) >= rule.least and not (special and overlaps(span, found[k])):
+                    if len(m[rule.group]) >= rule.least and (apart is None or apart(span)):
                         found[k].append(span)
         return found
 

@@ -5,7 +5,9 @@ A span is a struct of kind, start and end (code points, end exclusive) and score
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,8 +25,16 @@ class Span(NamedTuple):
     score: float = 1.0
 
 
-def overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span.start < o.end and o.start < span.end for o in others)
+def apart_from(others: list[Span]) -> Callable[[Span], bool]:
+    """A test whether a span overlaps none of ``others``, in as many steps as their number has bits."""
+    others = sorted(others)
+    starts, ends = [o.start for o in others], list(accumulate((o.end for o in others), max))
+
+    def apart(span: Span) -> bool:
+        before = bisect_left(starts, span.end)  # spans that begin before this one ends
+        return not before or ends[before - 1] <= span.start
+
+    return apart
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
