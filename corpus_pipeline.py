@@ -20,8 +20,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep lines that documents share in one document only."""
-    return linededup.drop_repeated_lines(docs)
+    """Keep lines that documents share in one document only, and drop documents that have no words left."""
+    return linededup.drop_repeated_lines(docs, keep_emptied=False)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quoted cell (doubled quotes inside stand for one), or any text up to the next comma.
-_CELL = r'("[^"]*(?:""[^"]*)*"|[^,]*),'
+# Possessive repeats keep no way back, so cells of any length fit into the stack.
+_CELL = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 # Text up to a line end outside quotes; a last record may be cut off within quotes.
 _RECORD = r'((?:[^"\n]++|"[^"]*+(?:"|\z))++|(?=\n))(?:\n|\z)'
 

@@ -26,7 +26,7 @@ mapped AS (
          CASE WHEN list_position(header, 'Swipes') > 0 THEN cells[list_position(header, 'Swipes')] END AS swipes
   FROM data),
 kept AS (SELECT * FROM mapped WHERE NOT coalesce(contains(lower(plan_id), 'total'), false)),
-dated_files AS (SELECT DISTINCT source_file FROM kept WHERE date_cell IS NOT NULL)
+dated_files AS (SELECT DISTINCT source_file FROM mapped WHERE date_cell IS NOT NULL)
 SELECT source_file, line_no,
        CASE WHEN source_file IN (SELECT source_file FROM dated_files) THEN date_cell ELSE replace(array_to_string(string_split((CASE WHEN regexp_extract(source_file, '([^/]*)$', 1) LIKE '%.%' THEN regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^(.*)\.[^.]*$', 1) ELSE regexp_extract(source_file, '([^/]*)$', 1) END), '_')[-3:], '_'), '_', '-') END AS date_text,
        plan_id, plan_name, swipes

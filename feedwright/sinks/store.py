@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.session import checkpoint_root, scratch_folder
+from feedwright.session import scratch_folder
 
 # Folders of an upserted table's versions start with this.
 VERSION = "version-"
@@ -104,23 +104,21 @@ class TableStore:
         ).partitionBy("batch_id").parquet(self.path(name))
 
     def replace_range(self, df: DataFrame, name: str, column: str, inside: Column) -> DataFrame:
-        """Make ``df`` all the rows for which ``inside`` holds; partitions of ``column`` outside stay.
+        """Make ``df`` all the rows for which ``inside`` holds; partitions of ``column``, a date, outside stay.
 
-        Usually only the partitions that ``df`` has are written. If the table also holds
-        partitions of the range for which there are no rows any more, it is written anew
-        without them.
+        Only partitions of the range are written: those that ``df`` has, and those for which
+        there are no rows any more. Each of the latter is replaced by an empty one.
         """
-        if self.exists(name):
-            old = self.read(name)
-            gone = old.where(inside).select(column).distinct().join(df.select(column).distinct(), column, "left_anti")
-            if not gone.isEmpty():
-                checkpoint_root(self.spark)
-                kept = old.where(~F.coalesce(inside, F.lit(False))).unionByName(df).checkpoint(eager=True)
-                self.overwrite(kept, name, [column])
-                return self.read(name) if self.exists(name) else df.limit(0)
-        elif df.isEmpty():
-            return df.limit(0)
-        return self.replace_partitions(df, name, [column])
+        if not self.exists(name):
+            return df.limit(0) if df.isEmpty() else self.replace_partitions(df, name, [column])
+        old = self.read(name)
+        gone = old.where(inside).select(column).distinct().join(df.select(column).distinct(), column, "left_anti")
+        # A row for each withdrawn day.
+        withdrawn = [row[0] for row in gone.collect()]
+        self.replace_partitions(df, name, [column])
+        for day in withdrawn:
+            old.drop(column).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={day}")
+        return self.read(name)
 
     def upsert(
         self,

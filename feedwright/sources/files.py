@@ -3,12 +3,10 @@
 Every reader adds ``source_file`` (the landed file name) from Spark's file metadata, so
 later steps can date rows by their file and validate per file.
 
-CSV files are read as text lines and parsed with ``from_csv``. This keeps true line
-positions (for files with title lines before the header) and maps every file's cells
-by that file's own header, so files whose columns come in another order are read
-correctly. A line's position inside its file comes from the row id Spark assigns while
-reading the file's first split; no file is ever read whole into one row. Quoted line
-breaks inside CSV cells are not supported.
+A CSV file is read as one text and cut into records, so cells may hold line ends, and
+files may have title lines before the header. Every file's cells are mapped by that file's
+own header, so files whose columns come in another order are read correctly. One task
+reads a file: a landed file holds one campus or master table, far below the 2 GB limit.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions import files
-from feedwright.functions.csv import csv_cells
+from feedwright.functions.csv import csv_cells, csv_records
 from feedwright.operators import integrity
 from feedwright.session import prepare
 
@@ -29,18 +27,13 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Text lines with source_file and, for lines of a file's first split, their 0-based index."""
+def _records(spark: SparkSession, paths: str | Sequence[str], skip_rows: int) -> DataFrame:
+    """CSV records with source_file and their 0-based index after the first ``skip_rows`` lines."""
     prepare(spark)
-    lines = spark.read.text(_paths(paths)).select(
-        F.regexp_replace("value", "\r$", "").alias("text"),
-        F.col("_metadata.file_name").alias("source_file"),
-        (F.col("_metadata.file_block_start") == 0).alias("_first_split"),
-        F.monotonically_increasing_id().alias("_row"),
+    text = F.regexp_replace("value", rf"\A(?:[^\n]*+\n){{{int(skip_rows)}}}", "")
+    return spark.read.text(_paths(paths), wholetext=True).select(
+        F.col("_metadata.file_name").alias("source_file"), F.posexplode(csv_records(text)).alias("_index", "text")
     )
-    starts = lines.where("_first_split").groupBy("source_file").agg(F.min("_row").alias("_start"))
-    lines = lines.join(starts, "source_file", "left")
-    return lines.withColumn("_index", F.when(F.col("_first_split"), F.col("_row") - F.col("_start")))
 
 
 def _cells(line: Column) -> Column:
@@ -54,20 +47,20 @@ def read_csv_raw(
     skip_rows: int = 0,
     null_values: Sequence[str] = (),
 ) -> DataFrame:
-    """Headered CSV files with every column as text, plus source_file.
+    """Headered CSV files with every column as text, plus source_file. Quoted cells may hold line ends.
 
     ``skip_rows`` lines before the header are dropped. Empty cells are NULL, and so are
     cells equal to one of ``null_values`` (none by default, so 'None' stays a value).
     Columns are the union of all files' header names, in order of file name; a file
     without a column gives NULL there.
     """
-    lines = _numbered_lines(spark, paths)
-    headers = lines.where(F.col("_index") == skip_rows).select("source_file", _cells(F.col("text")).alias("_header"))
+    records = _records(spark, paths, skip_rows)
+    headers = records.where("_index = 0").select("source_file", _cells(F.col("text")).alias("_header"))
     names: list[str] = []
     distinct = headers.groupBy(F.filter("_header", lambda h: h.isNotNull()).alias("h")).agg(F.min("source_file").alias("first"))
     for row in distinct.orderBy("first").collect():
         names.extend(n for n in row["h"] if n not in names)
-    data = lines.where(F.col("_index").isNull() | (F.col("_index") > skip_rows)).where(F.col("text") != "")
+    data = records.where("_index > 0").where(F.col("text") != "")
     data = data.withColumn("_c", _cells(F.col("text"))).join(headers, "source_file")
     out = []
     for name in names:

@@ -45,6 +45,13 @@ def test_csv_round_trip_with_reordered_headers_and_skipped_lines(spark, small_di
     assert sorted(tuple(g[c] for c in cols) + (g["source_file"],) for g in got) == want
 
 
+def test_csv_cells_may_hold_line_ends(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "notes.csv"), "w", newline="") as f:
+        f.write('Export of "today"\r\nid,note\r\n1,"two\nlines, and a ""quote"""\r\n\r\n2,\r\n3,"cut')
+    rows = file_sources.read_csv_raw(spark, scratch_dir, skip_rows=1).collect()
+    assert [(r.id, r.note) for r in rows] == [("1", 'two\nlines, and a "quote"'), ("2", None), ("3", '"cut')]
+
+
 def test_csv_keeps_literal_none_unless_asked(spark, scratch_dir):
     # Made-up catalog rows: 'None' is a real dietary tag.
     with open(os.path.join(scratch_dir, "products.csv"), "w") as f:

@@ -100,6 +100,7 @@ def test_a_kiosk_is_found_by_id_then_by_a_name_that_is_unique(spark):
         ("h\n", [["h"]]),
         ('h,i\r\n"a\nb",\r\n"",x', [["h", "i"], ["a\nb", None], ["", "x"]]),
         ('h\n"cut off, here', [["h"], ['"cut off', " here"]]),
+        ('h\n"' + '""\n' * 50_000 + '",x', [["h"], ['"\n' * 50_000, "x"]]),
     ],
 )
 def test_records_of_a_text(spark, text, records):

@@ -28,6 +28,8 @@ KIOSK = "transaction_id bigint, timestamp string, kiosk_id string, venue_name st
         ('"ends with \\",x', ["ends with \\", "x"]),
         ('"a,b",""', ["a,b", ""]),
         (",".join(map(str, range(100))), [str(k) for k in range(100)]),
+        ('"' + '""' * 100_000 + '",x', ['"' * 100_000, "x"]),
+        ("y" * 200_000 + ',"z"', ["y" * 200_000, "z"]),
     ],
 )
 def test_cells_of_a_line(spark, line, cells):
@@ -54,9 +56,12 @@ def test_a_rebuilt_range_loses_withdrawn_days_and_keeps_others(spark, scratch_di
     first = swipes.load_swipe_reports(spark, scratch_dir, store).collect()
     assert sorted((r.report_date.day, r.plan_id, r.swipes) for r in first) == [(5, "MP-01", "5"), (6, "MP-01", "6"), (7, "MP-01", "7")]
     _reports(spark, scratch_dir, {"a.csv": day(5)})
+    before = _files(store.path("plan_swipes_raw"))
     again = swipes.load_swipe_reports(spark, scratch_dir, store, date(2026, 10, 6), date(2026, 10, 6))
     assert again.count() == 0
     assert sorted(r.report_date.day for r in store.read("plan_swipes_raw").collect()) == [5, 7]
+    untouched = {path: time for path, time in before.items() if "2026-10-06" not in path}
+    assert len(untouched) == 2 and untouched.items() <= _files(store.path("plan_swipes_raw")).items()
     rejected = store.read("plan_swipes_rejected").collect()
     assert [(r.source_file, r.reason) for r in rejected] == [("empty_2026_10_05.csv", "empty_file")]
 
