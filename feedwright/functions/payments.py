@@ -19,6 +19,9 @@ PAYLOAD_SCHEMA = (
 
 SUCCEEDED = "payment_intent.succeeded"
 REFUNDED = "charge.refunded"
+CREATED = "payment_intent.created"
+FAILED = "payment_intent.payment_failed"
+CHARGED = "charge.succeeded"
 
 
 def payload_struct(c) -> Column:

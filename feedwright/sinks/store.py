@@ -13,13 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.session import scratch_folder
 
 # Folders of an upserted table's versions start with this.
 VERSION = "version-"
+# Folders of a stream's state between two micro-batches start with this.
+STATE = "after-batch-"
 
 
 class TableStore:
@@ -103,6 +105,42 @@ class TableStore:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(self.path(name))
 
+    def hand_on(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Keep ``df`` as what micro-batch ``batch_id`` leaves to the next one, and return it as stored.
+
+        A stopped stream goes on from the last complete batch, so only the two newest states are
+        needed; older ones go if this store has written them itself.
+        """
+        written = self._written.setdefault(name, [])
+        path = f"{self.path(name)}/{STATE}{batch_id:08d}"
+        df.write.mode("overwrite").parquet(path)
+        if path not in written:
+            written.append(path)
+        if len(written) > 2:
+            oldest = self._hadoop_path(written.pop(0))
+            self._files(oldest).delete(oldest, True)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def handed_on(self, name: str, batch_id: int, schema: str) -> DataFrame:
+        """What the batch before ``batch_id`` left; nothing before the first."""
+        path = f"{self.path(name)}/{STATE}{batch_id - 1:08d}"
+        if "_SUCCESS" in self._names(path):
+            return self.spark.read.schema(schema).parquet(path)
+        if batch_id > 0:
+            raise FileNotFoundError(f"{path}: a store belongs to one stream checkpoint")
+        return self.spark.createDataFrame([], schema)
+
+    def last_handed_on(self, name: str, schema: str) -> DataFrame:
+        """What the last complete micro-batch left."""
+        batches = [int(n[len(STATE):]) for n in self._names(self.path(name)) if n.startswith(STATE)]
+        done = (b for b in sorted(batches, reverse=True) if "_SUCCESS" in self._names(f"{self.path(name)}/{STATE}{b:08d}"))
+        return self.handed_on(name, next(done, -1) + 1, schema)
+
+    def read_newest(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """Rows of a table of micro-batches, each key's from the newest batch that wrote it."""
+        newest = F.max("batch_id").over(Window.partitionBy(*keys))
+        return self.read(name).withColumn("_newest", newest).where("batch_id = _newest").drop("_newest", "batch_id")
+
     def replace_range(self, df: DataFrame, name: str, column: str, inside: Column) -> DataFrame:
         """Make ``df`` all the rows for which ``inside`` holds; partitions of ``column``, a date, outside stay.
 

@@ -30,6 +30,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """The table's path as a pattern, which lets a stream read a table of one file or of many."""
+    head, _, tail = table_path(data_dir, name).rpartition("/")
+    return f"{head}/{tail.replace('.', '[.]')}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table; the session is pinned to UTC first."""
     prepare(spark)

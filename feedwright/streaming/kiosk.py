@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedwright.functions import dates, money
 from feedwright.session import scratch_folder
 from feedwright.sinks.store import TableStore
-from feedwright.sources.tables import table_path
+from feedwright.sources.tables import table_glob
 
 KIOSK_SCHEMA = (
     "transaction_id bigint, timestamp string, kiosk_id string, venue_name string, total string, "
@@ -87,17 +87,10 @@ def ingest_kiosk(
     return _keep_first_file(store.read("kiosk_transactions"))
 
 
-def _table_glob(data_dir: str, name: str) -> str:
-    path = table_path(data_dir, name)
-    head, _, tail = path.rpartition("/")
-    # A glob over the table path, so the file source accepts a single landed file too.
-    return f"{head}/{tail.replace('.', '[.]')}"
-
-
 def stream_kiosk_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Ingest the landed kiosk rows as a stream: typed, one row per transaction, bad times quarantined."""
     store = store or TableStore.for_run(spark, "stream-kiosk-ingest")
-    return ingest_kiosk(spark, _table_glob(data_dir, "kiosk_sales"), store, scratch_folder(spark, "stream-ckpt"))
+    return ingest_kiosk(spark, table_glob(data_dir, "kiosk_sales"), store, scratch_folder(spark, "stream-ckpt"))
 
 
 def _once_fold(rows: DataFrame) -> DataFrame:
@@ -143,4 +136,4 @@ def hourly_kiosk_volume(
 def stream_hourly_kiosk_volume(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Streaming hourly transactions and revenue per kiosk, each transaction once, late rows included."""
     store = store or TableStore.for_run(spark, "stream-kiosk-hourly")
-    return hourly_kiosk_volume(spark, _table_glob(data_dir, "kiosk_sales"), store, scratch_folder(spark, "stream-ckpt"))
+    return hourly_kiosk_volume(spark, table_glob(data_dir, "kiosk_sales"), store, scratch_folder(spark, "stream-ckpt"))

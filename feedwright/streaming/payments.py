@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedwright.functions import payments as pay
 from feedwright.session import scratch_folder
 from feedwright.sinks.store import TableStore
-from feedwright.sources.tables import table_path
+from feedwright.sources.tables import table_glob
 
 EVENT_SCHEMA = (
     "id string, type string, created bigint, livemode boolean, data struct<object: struct<id: string, "
@@ -77,7 +77,4 @@ def payment_status(spark: SparkSession, source: str, store: TableStore, checkpoi
 def stream_payment_status(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Current status of every payment intent from the landed events, read as a stream."""
     store = store or TableStore.for_run(spark, "stream-payment-status")
-    path = table_path(data_dir, "payment_events")
-    head, _, tail = path.rpartition("/")
-    source = f"{head}/{tail.replace('.', '[.]')}"
-    return payment_status(spark, source, store, scratch_folder(spark, "stream-ckpt"))
+    return payment_status(spark, table_glob(data_dir, "payment_events"), store, scratch_folder(spark, "stream-ckpt"))

@@ -20,6 +20,7 @@ TABLES = (
     "swipe_report_lines",
     "landing_files",
     "landed_file_text",
+    "meal_plan_members",
 )
 
 
