@@ -86,6 +86,11 @@ def title_date(line) -> Column:
     return F.try_to_date(piece, "MMMM d, yyyy")
 
 
+def week_of(day) -> Column:
+    """The Thursday on or before a day."""
+    return F.date_sub(F.next_day(_col(day), "THU"), 7)
+
+
 def fiscal_week_start(ts, weekday: str = "THU", hour: int = 4) -> Column:
     """Start of the fiscal week holding ``ts``: the latest ``weekday`` ``hour``:00 UTC at or before it."""
     shifted = _col(ts) - F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(hour))

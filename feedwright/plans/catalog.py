@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import numbers
 from feedwright.session import scratch_folder
+from feedwright.operators.inclusion import shared_values
 from feedwright.sources.tables import ALL_TABLES, read_table, table_path
 
 # Fields of DESCRIBE TABLE EXTENDED ... AS JSON used by the inventory.
@@ -95,3 +96,9 @@ def typed_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "dietary_tags",
         F.coalesce("_repeated", F.lit(False)).alias("repeated_id"),
     )
+
+
+def joinable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which text columns of the feeds and master data hold each other's values, and so can serve as join keys."""
+    names = (*ALL_TABLES, "meal_plan_members")
+    return shared_values({name: read_table(spark, data_dir, name) for name in names})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions import dates, files, text
@@ -46,11 +46,6 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return recoveries(pay.with_struct_payload(read_table(spark, data_dir, "payment_events")))
 
 
-def week_of(day: Column) -> Column:
-    """The Thursday on or before a day."""
-    return F.date_sub(F.next_day(day, "THU"), 7)
-
-
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each campus and first week order again in each later week.
 
@@ -59,7 +54,7 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = stage_orders_frame(current_orders(spark, data_dir)).where("customer_id IS NOT NULL")
     credible = F.col("order_date").between(F.lit(FIRST_DAY).cast("date"), files.file_date("source_file"))
     campus = files.campus_code("source_file", "retail_orders")
-    weeks = orders.where(credible).select(campus.alias("campus_code"), "customer_id", week_of(F.col("order_date")).alias("week")).distinct()
+    weeks = orders.where(credible).select(campus.alias("campus_code"), "customer_id", dates.week_of(F.col("order_date")).alias("week")).distinct()
     first = weeks.groupBy("campus_code", "customer_id").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks"))
     later = F.explode(F.transform("weeks", lambda w: (F.datediff(w, F.col("cohort_week")) / 7).cast("int")))
     active = first.select("campus_code", "cohort_week", later.alias("weeks_later")).groupBy("campus_code", "cohort_week", "weeks_later")
@@ -83,7 +78,7 @@ def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = locations.groupBy("location_id").agg(F.min("subcategory").alias("subcategory"))
     venues = venue_matches(orders, locations).join(kinds, "location_id", "left").select("venue", "subcategory")
     rows = stage_orders_frame(orders).select(
-        files.campus_code("source_file", "retail_orders").alias("campus_code"), "venue", week_of(F.col("order_date")).alias("week_start"), "customer_id"
+        files.campus_code("source_file", "retail_orders").alias("campus_code"), "venue", dates.week_of(F.col("order_date")).alias("week_start"), "customer_id"
     )
     keys = ["campus_code", "subcategory", "week_start"]
     finest = rows.join(venues, "venue", "left").groupBy(*keys).agg(
