@@ -22,7 +22,7 @@ import pandas as pd
 
 from feedwright.llm.textarrays import Spans, TextChunk
 
-# Distinct pieces a worker keeps, and their ids: some 20 MB. Beyond either it starts anew.
+# Distinct pieces a worker keeps, and their ids: some 20 MB. Beyond either it keeps those of the text at hand.
 MOST_PIECES = 600_000
 MOST_IDS = 2_000_000
 # New pieces encoded at a time; the library takes about a kilobyte for each.
@@ -99,17 +99,27 @@ def parts(chunk: TextChunk, most: int = MOST_BYTES) -> Iterator[TextChunk]:
     yield chunk.part(at, len(data)) if at else chunk
 
 
+def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of several stretches of an array, one stretch after another."""
+    sizes = sizes.astype(np.int64)
+    ends = np.cumsum(sizes)
+    return np.arange(int(sizes.sum())) + np.repeat(starts - (ends - sizes), sizes)
+
+
 class KnownPieces:
     """The ids of pieces that were met before, found by the pieces' hashes. ``learn`` encodes new ones."""
 
     def __init__(self, learn: Callable[[list[str]], list[list[int]]]):
         self.learn = learn
-        self._forget()
-
-    def _forget(self) -> None:
         self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
         self.ids = np.zeros(0, np.uint32)
 
+    def _keep(self, places: np.ndarray) -> None:
+        """Forget all pieces but these."""
+        self.ids = self.ids[stretches(self.starts[places], self.sizes[places])]
+        self.keys, self.sizes = self.keys[places], self.sizes[places]
+        self.starts = (np.cumsum(self.sizes, dtype=np.int64) - self.sizes).astype(np.uint32)
+
     def _places(self, keys: np.ndarray) -> np.ndarray:
         """Places of the keys, -1 for unknown ones."""
         if not len(self.keys):
@@ -139,18 +149,16 @@ class KnownPieces:
         new = np.flatnonzero(place < 0)
         if len(new):
             if len(self.keys) + len(new) > MOST_PIECES or len(self.ids) > MOST_IDS:
-                self._forget()
-                new = np.arange(len(keys))
+                self._keep(np.sort(place[place >= 0]))  # the pieces of this chunk are likely to come again
             example = np.empty(len(keys), np.int64)
             example[codes] = np.arange(len(codes))
             example = example[new]
-            self._add(keys[new], (chunk.text(a, b) for a, b in zip(cut.start[example].tolist(), cut.end[example].tolist())))
+            data = chunk.data.tobytes()
+            self._add(keys[new], (data[a:b].decode("utf-8", "replace") for a, b in zip(cut.start[example].tolist(), cut.end[example].tolist())))
             place = self._places(keys)
         place = place[codes]
-        sizes = self.sizes[place].astype(np.int64)
-        ends = np.cumsum(sizes)
-        at = np.arange(int(ends[-1])) + np.repeat(self.starts[place] - (ends - sizes), sizes)
-        return self.ids[at], np.bincount(cut.doc, weights=sizes, minlength=len(chunk)).astype(np.int64)
+        sizes = self.sizes[place]
+        return self.ids[stretches(self.starts[place], sizes)], np.bincount(cut.doc, weights=sizes, minlength=len(chunk)).astype(np.int64)
 
 
 def in_parts(chunk: TextChunk, encode: Callable[[TextChunk], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -101,3 +101,13 @@ def test_short_pieces_fill_their_sequences(spark):
     columns = ["id AS doc_id", "0 AS piece", "0L AS start", "20L AS length", "0L AS ids_crc32"]
     rows = packing.pack_pieces(spark.range(60_000).selectExpr(*columns))
     assert rows.select("sequence_id").distinct().count() == -(-60_000 // (packing.CAPACITY // 20))
+
+
+def test_a_full_memory_of_pieces_changes_no_ids(monkeypatch):
+    monkeypatch.setattr("feedwright.llm.tokens.MOST_PIECES", 50)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("abcdefgh") * rng.randrange(1, 9) for _ in range(40)) for _ in range(60)]
+    encoder, tokenizer = PieceTokenizer(tokenizer_file(FILES[0])), Tokenizer.from_file(tokenizer_file(FILES[0]))
+    for chunk in text_chunks(pa.array(texts), 300):
+        ids, sizes = encoder.encode(chunk)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [ids_of(tokenizer, t) for t in chunk.texts()]
