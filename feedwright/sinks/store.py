@@ -99,11 +99,14 @@ class TableStore:
         )
         return self.read(name)
 
-    def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Keep the rows of one micro-batch apart from all others; a repeated batch replaces its own."""
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(self.path(name))
+    def write_batch(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Keep the rows of one micro-batch apart from all others; a repeated batch replaces its own.
+
+        Returns the rows of this batch and of all before it, with their batch_id.
+        """
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).where(F.col("batch_id") <= batch_id)
 
     def hand_on(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         """Keep ``df`` as what micro-batch ``batch_id`` leaves to the next one, and return it as stored.

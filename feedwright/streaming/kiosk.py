@@ -3,8 +3,8 @@
 Both read kiosk files with Structured Streaming and keep the rows of each micro-batch as a
 part of a table in a ``TableStore``:
 
-* a micro-batch only writes its own part, so its cost does not depend on what landed before,
-  and one that is run again after a failure replaces that part;
+* a micro-batch only writes its own part, and one that is run again after a failure replaces
+  that part;
 * readers fold the parts by transaction id (smallest file wins; earliest time, greatest
   amount), so late rows and re-exported copies count once, whichever batch carries them;
 * the stream's checkpoint records which files were taken, so a restarted job resumes
@@ -25,6 +25,7 @@ KIOSK_SCHEMA = (
     "transaction_id bigint, timestamp string, kiosk_id string, venue_name string, total string, "
     "payment_method string, customer_id string, source_file string"
 )
+HOURLY_SCHEMA = "kiosk_id string, hour_start timestamp, transactions bigint, revenue decimal(18,2)"
 
 
 def kiosk_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int = 64) -> DataFrame:
@@ -103,19 +104,44 @@ def _once_fold(rows: DataFrame) -> DataFrame:
     return best.select("transaction_id", "ts", "amount", "at.kiosk_ts", "at.kiosk_id")
 
 
+def _by_hour(sightings: DataFrame, sign: int) -> DataFrame:
+    """What transactions add to their kiosk's hour, or take from it if ``sign`` is -1."""
+    once = _once_fold(sightings).where(F.col("ts").isNotNull())
+    return once.select(
+        "kiosk_id",
+        F.date_trunc("hour", "ts").alias("hour_start"),
+        F.lit(sign).alias("transactions"),
+        F.when(F.col("amount").isNotNull(), sign).otherwise(0).alias("priced"),
+        (F.col("amount") if sign > 0 else -F.col("amount")).alias("revenue"),
+    )
+
+
+def _summed_hours(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in ("transactions", "priced", "revenue")]
+    return rows.groupBy("kiosk_id", "hour_start").agg(*sums)
+
+
 def apply_hourly_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Keep what one micro-batch says about its transactions."""
+    """Keep what one micro-batch says about its transactions, and what that changes in the hours they fall in.
+
+    A late copy can change the amount, hour or kiosk of a transaction that was counted before:
+    its earlier share is taken out again. Hours without such transactions are left alone.
+    """
     rows = _typed(batch).select("transaction_id", "ts", "amount", F.col("ts").alias("kiosk_ts"), F.trim("kiosk_id").alias("kiosk_id"))
-    store.write_batch(_once_fold(rows), "kiosk_sightings", batch_id)
+    seen = store.write_batch(_once_fold(rows), "kiosk_sightings", batch_id)
+    now = F.col("batch_id") == batch_id
+    reached = seen.where(now).select(F.col("transaction_id").alias("_reached"))
+    known = seen.join(reached, F.col("transaction_id").eqNullSafe(F.col("_reached")), "left_semi")
+    changes = _summed_hours(_by_hour(known, 1).unionByName(_by_hour(known.where(~now), -1)))
+    store.write_batch(changes.where("transactions != 0 OR priced != 0 OR revenue != 0"), "kiosk_hourly", batch_id)
 
 
 def hourly_windows(store: TableStore) -> DataFrame:
-    """Transactions and revenue per kiosk and hour, from all micro-batches so far."""
-    once = _once_fold(store.read("kiosk_sightings")).where(F.col("ts").isNotNull())
-    return once.groupBy("kiosk_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.sum("amount").cast(money.MONEY).alias("revenue"),
-    )
+    """Transactions and revenue per kiosk and hour after the last micro-batch."""
+    if not store.exists("kiosk_hourly"):
+        return store.spark.createDataFrame([], HOURLY_SCHEMA)
+    hours = _summed_hours(store.read("kiosk_hourly")).where("transactions > 0")
+    return hours.select("kiosk_id", "hour_start", "transactions", F.when(F.col("priced") > 0, F.col("revenue")).cast(money.MONEY).alias("revenue"))
 
 
 def hourly_kiosk_volume(
@@ -130,7 +156,7 @@ def hourly_kiosk_volume(
         .start()
     )
     query.awaitTermination()
-    return store.overwrite(hourly_windows(store), "kiosk_hourly")
+    return hourly_windows(store)
 
 
 def stream_hourly_kiosk_volume(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

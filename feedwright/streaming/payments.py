@@ -1,9 +1,10 @@
 """Streaming payment status: the current state of every payment intent as webhook events arrive.
 
-Each micro-batch keeps its events as its own part of ``payment_events_seen``, so its cost does
-not depend on what arrived before, and a batch that is run again replaces that part. Readers
-fold the parts by intent and event id (a redelivered event counts once); the event with the
-greatest ``created`` (ties: greatest id) gives the last type and status, whenever it arrived.
+Each micro-batch keeps its events as its own part of ``payment_events_seen``, then writes the new
+status of the intents that these events belong to as its part of ``payment_status``. So the
+status is up to date after every batch, and a batch that is run again replaces its own parts.
+A redelivered event counts once; the event with the greatest ``created`` (ties: greatest id)
+gives the last type and status, whenever it arrived.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ EVENT_SCHEMA = (
     "amount: bigint, currency: string, status: string, metadata: struct<order_id: string, "
     "location_id: string, customer_id: string>>>, source_file string"
 )
+STATUS_SCHEMA = "intent_id string, last_event_type string, last_status string, last_created bigint, event_count bigint, order_id string"
 
 
 def _seen_fold(rows: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def _status_of(events: DataFrame) -> DataFrame:
 
 
 def apply_status_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Keep the events of one micro-batch that belong to an intent."""
+    """Keep the events of one micro-batch that belong to an intent, and bring these intents' status up to date."""
     events = pay.with_struct_payload(batch).select(
         "id",
         pay.intent_id().alias("intent_id"),
@@ -54,7 +56,16 @@ def apply_status_batch(store: TableStore, batch: DataFrame, batch_id: int) -> No
         pay.metadata("order_id").alias("order_id"),
     )
     events = events.where(F.col("intent_id").isNotNull() & F.col("id").isNotNull())
-    store.write_batch(_seen_fold(events), "payment_events_seen", batch_id)
+    seen = store.write_batch(_seen_fold(events), "payment_events_seen", batch_id)
+    reached = seen.where(F.col("batch_id") == batch_id).select("intent_id")
+    store.write_batch(_status_of(_seen_fold(seen.join(reached, "intent_id", "left_semi"))), "payment_status", batch_id)
+
+
+def current_status(store: TableStore) -> DataFrame:
+    """The status of every intent after the last micro-batch."""
+    if not store.exists("payment_status"):
+        return store.spark.createDataFrame([], STATUS_SCHEMA)
+    return store.read_newest("payment_status", ["intent_id"])
 
 
 def payment_status(spark: SparkSession, source: str, store: TableStore, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int = 64) -> DataFrame:
@@ -71,7 +82,7 @@ def payment_status(spark: SparkSession, source: str, store: TableStore, checkpoi
         .start()
     )
     query.awaitTermination()
-    return store.overwrite(_status_of(_seen_fold(store.read("payment_events_seen"))), "payment_status")
+    return current_status(store)
 
 
 def stream_payment_status(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ from feedwright.operators import integrity
 from feedwright.plans import kiosk, orders, payments, reconcile, swipes
 from feedwright.sinks.store import TableStore
 from feedwright.streaming.kiosk import apply_hourly_batch, hourly_windows
+from feedwright.streaming.payments import EVENT_SCHEMA, apply_status_batch, current_status
 
 KIOSK = "transaction_id bigint, timestamp string, kiosk_id string, venue_name string, total string, payment_method string, customer_id string, source_file string"
 
@@ -103,6 +105,56 @@ def test_an_earlier_copy_moves_its_transaction(spark, scratch_dir):
         assert _hours(store) == [("K1", 5, 1, Decimal("3.00"))]
 
 
+def test_hours_equal_a_single_batch_however_rows_arrive(spark, scratch_dir):
+    rng = random.Random(5)
+    times = ["2026-10-05T10:00:00Z", "2026-10-05T10:59:00Z", "2026-10-05T11:00:00Z", "2026-10-06T10:00:00Z", "no time"]
+    rows = [(rng.randrange(12), rng.choice(times), rng.choice(["K1", " K1", "K2", None]), rng.choice(["1.00", "2.50", "-1", "?", None])) for _ in range(60)]
+    whole, parts = TableStore(spark, f"{scratch_dir}/whole"), TableStore(spark, f"{scratch_dir}/parts")
+    apply_hourly_batch(whole, _kiosk_rows(spark, *rows), 0)
+    for n in range(4):
+        apply_hourly_batch(parts, _kiosk_rows(spark, *rows[15 * n:15 * n + 15]), n)
+    key = lambda r: tuple(map(str, r))
+    assert sorted(map(tuple, hourly_windows(parts).collect()), key=key) == sorted(map(tuple, hourly_windows(whole).collect()), key=key)
+
+
+def test_a_batch_writes_only_the_hours_that_it_changes(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    first = [(n, f"2026-10-05T{n:02}:00:00Z", "K1", "2.00") for n in range(5)]
+    apply_hourly_batch(store, _kiosk_rows(spark, *first), 0)
+    apply_hourly_batch(store, _kiosk_rows(spark, first[0], (9, "2026-10-05T03:30:00Z", "K1", None)), 1)
+    written = store.read("kiosk_hourly").where("batch_id = 1").collect()
+    assert [(r.hour_start.hour, r.transactions, r.priced, r.revenue) for r in written] == [(3, 1, 0, None)]
+
+
+def test_streams_start_with_batches_without_rows(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    apply_hourly_batch(store, spark.createDataFrame([], KIOSK), 0)
+    assert hourly_windows(store).count() == 0
+    apply_status_batch(store, spark.createDataFrame([], EVENT_SCHEMA), 0)
+    assert current_status(store).count() == 0
+
+
+def test_the_status_is_current_after_every_batch(spark, scratch_dir):
+    def events(*rows):
+        # Made-up events: id, time, intent, status.
+        data = [(i, "t", at, True, {"object": {"id": intent, "status": status}}, "f") for i, at, intent, status in rows]
+        return spark.createDataFrame(data, EVENT_SCHEMA)
+
+    def status():
+        return sorted((r.intent_id, r.last_status, r.event_count) for r in current_status(store).collect())
+
+    store = TableStore(spark, scratch_dir)
+    apply_status_batch(store, events(("e1", 1, "p1", "open"), ("e2", 1, "p2", "open")), 0)
+    assert status() == [("p1", "open", 1), ("p2", "open", 1)]
+    for _ in range(2):  # run again as after a crash
+        apply_status_batch(store, events(("e3", 3, "p1", "paid"), ("e1", 1, "p1", "open")), 1)
+        assert status() == [("p1", "paid", 2), ("p2", "open", 1)]
+    apply_status_batch(store, events(("e4", 2, "p1", "late")), 2)
+    assert status() == [("p1", "paid", 3), ("p2", "open", 1)]
+    # Each batch writes the intents that it reaches and no others.
+    assert store.read("payment_status").where("batch_id > 0").select("intent_id").distinct().collect() == [("p1",)]
+
+
 def _files(folder):
     return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns for d, _, names in os.walk(folder) for n in names if n.endswith(".parquet")}
 
