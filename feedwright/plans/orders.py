@@ -301,8 +301,8 @@ def approx_top_venues(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 QUARANTINE_RULES = ("bad_date", "bad_amount", "missing_venue", "repeated_order_id")
 
 
-def split_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with one row per failed rule)."""
+def checked_orders(orders: DataFrame) -> DataFrame:
+    """Order rows with the rules that each fails, in ``reasons``."""
     repeated = (
         orders.groupBy("source_file", "order_id")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -319,25 +319,21 @@ def split_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
         ),
         lambda r: r.isNotNull(),
     )
-    checked = checked.withColumn("_reasons", reasons)
-    clean = checked.where(F.size("_reasons") == 0).select(*ORDER_COLUMNS)
-    quarantined = checked.where(F.size("_reasons") > 0).select(
-        "order_id",
-        "source_file",
-        F.explode("_reasons").alias("reason"),
-        "order_date",
-        "venue",
-        "total",
-    )
-    return clean, quarantined
+    return checked.select(*ORDER_COLUMNS, reasons.alias("reasons"))
 
 
 def quarantine_order_rows(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Split current orders: clean rows go to ``stg_orders_clean``, failures with reasons to ``quarantine_orders``."""
     store = store or TableStore.for_run(spark, "quarantine-orders")
-    clean, quarantined = split_orders(current_orders(spark, data_dir))
+    # Both tables come from one pass; blocks lost with an executor are computed again.
+    checked = checked_orders(current_orders(spark, data_dir)).persist()
+    clean = checked.where(F.size("reasons") == 0).select(*ORDER_COLUMNS)
     store.overwrite(stage_orders_frame(clean), "stg_orders_clean")
-    return store.overwrite(quarantined, "quarantine_orders")
+    failed = checked.where(F.size("reasons") > 0)
+    quarantined = failed.select("order_id", "source_file", F.explode("reasons").alias("reason"), "order_date", "venue", "total")
+    out = store.overwrite(quarantined, "quarantine_orders")
+    checked.unpersist()
+    return out
 
 
 def newest_row_per_order(rows: DataFrame) -> DataFrame:

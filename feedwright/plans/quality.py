@@ -97,26 +97,20 @@ def reconciliation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of match and duplicate rates across the feeds and the location master."""
     orders = current_orders(spark, data_dir)
     locations = read_table(spark, data_dir, "locations")
-    names = locations.select(F.col("location_name").alias("venue")).distinct().withColumn("_name_match", F.lit(True))
-    repeated = profile.duplicates(orders.where(F.col("order_id").isNotNull()), "order_id").select(
-        "order_id", F.lit(True).alias("_repeated")
-    )
-    order_side = (
-        orders.join(names, "venue", "left")
-        .join(repeated, "order_id", "left")
-        .agg(
-            F.count(F.lit(1)).alias("_orders"),
-            F.count_if(F.col("_name_match")).alias("_venue_hits"),
-            F.count_if(F.col("_repeated")).alias("_dup_rows"),
-        )
+    # Rows are counted per id and per venue first, so the joins see each value once.
+    per_order = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
+    order_side = per_order.agg(
+        F.sum("_rows").alias("_orders"),
+        F.sum(F.when(F.col("order_id").isNotNull() & (F.col("_rows") > 1), F.col("_rows")).otherwise(0)).alias("_dup_rows"),
     )
+    names = locations.select(F.col("location_name").alias("venue")).distinct()
+    per_venue = orders.groupBy("venue").agg(F.count(F.lit(1)).alias("_rows"))
+    venue_hits = per_venue.join(names, "venue", "left_semi").agg(F.coalesce(F.sum("_rows"), F.lit(0)))
     ids = locations.select(F.col("location_id").alias("kiosk_id")).distinct().withColumn("_mapped", F.lit(True))
-    kiosk_side = (
-        read_table(spark, data_dir, "kiosk_sales")
-        .join(ids, "kiosk_id", "left")
-        .agg(F.count(F.lit(1)).alias("_kiosk"), F.count_if(F.col("_mapped")).alias("_kiosk_hits"))
+    per_kiosk = read_table(spark, data_dir, "kiosk_sales").groupBy("kiosk_id").agg(F.count(F.lit(1)).alias("_rows"))
+    kiosk_side = per_kiosk.join(ids, "kiosk_id", "left").agg(
+        F.sum("_rows").alias("_kiosk"), F.sum(F.when(F.col("_mapped"), F.col("_rows")).otherwise(0)).alias("_kiosk_hits")
     )
-    order_ids = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("_known", F.lit(True))
     events = pay.with_struct_payload(read_table(spark, data_dir, "payment_events"))
     per_id = (
         events.select(pay.metadata("order_id").alias("order_id"))
@@ -124,12 +118,12 @@ def reconciliation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("_events"))
     )
-    pay_side = per_id.join(order_ids, "order_id", "left").agg(
+    pay_side = per_id.join(per_order, "order_id", "left").agg(
         F.sum("_events").alias("_payments"),
-        F.sum(F.when(F.col("_known"), F.col("_events")).otherwise(0)).alias("_payment_hits"),
+        F.sum(F.when(F.col("_rows").isNotNull(), F.col("_events")).otherwise(0)).alias("_payment_hits"),
     )
     return order_side.select(
-        numbers.percent("_venue_hits", "_orders").alias("venue_match_rate"),
+        numbers.percent(venue_hits.scalar(), "_orders").alias("venue_match_rate"),
         numbers.percent(kiosk_side.select("_kiosk_hits").scalar(), kiosk_side.select("_kiosk").scalar()).alias(
             "kiosk_map_rate"
         ),
