@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedwright.llm import decontaminate, licenses, linededup, neardup, ngramlm, pii, quality, secrets
@@ -227,3 +229,19 @@ import os
     rows = licenses.file_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
     expected = {k: name for k, (name, _) in enumerate(cases)} | {100 + k: name for k, name in enumerate(names)}
     assert {r.doc_id: r.license for r in rows} == expected
+
+
+def test_shares_of_a_common_word_are_summed_one_batch_at_a_time():
+    pairs = np.arange(20_000, dtype=np.uint64)
+
+    def share(_):
+        row = {"page": 3, "words": pairs[:2], "counts": np.ones(2, np.int64), "pairs": pairs, "pair_counts": np.ones(len(pairs), np.int64)}
+        return pa.RecordBatch.from_pydict({k: [v if k == "page" else v.tobytes()] for k, v in row.items()})
+
+    tracemalloc.start()
+    (page,) = ngramlm.merged_shares(map(share, range(200)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10_000_000  # all shares together have 64 MB
+    assert np.frombuffer(page["counts"][0].as_buffer(), np.int64).tolist() == [200, 200]
+    assert page["filter"][0].as_py() == ngramlm.build_filter(pairs, np.full(len(pairs), 200)).tobytes()
