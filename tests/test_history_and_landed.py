@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.functions.csv import csv_cells, csv_records
-from feedwright.plans import landed, payments, sales, snapshots
+from feedwright.plans import landed, orders, payments, sales, snapshots
 from feedwright.sinks.store import TableStore
 
 ORDERS = "order_id string, order_date string, venue string, total string, customer_id string, meal_plan_id string, source_file string"
@@ -63,6 +63,20 @@ def test_days_are_applied_in_order_and_again(spark, scratch_dir):
         assert sorted((r.order_id, r.total) for r in store.read("orders_current").collect()) == [("a", "9"), ("b", "2"), ("c", "3")]
 
 
+def test_new_rows_are_folded_once_and_dated_by_their_file(spark, scratch_dir):
+    class Watched(TableStore):
+        def upsert(self, batch, name, merge):
+            plan = batch._jdf.queryExecution().optimizedPlan().toString()
+            assert "Aggregate" not in plan and "substring_index" not in plan
+            return super().upsert(batch, name, merge)
+
+    _write(_orders(spark, ("a", "1", "C1", 5), ("a", "2", "C1", 6), ("b", "3", "C1", 5)), scratch_dir, "retail_orders")
+    for k, job in enumerate([orders.upsert_orders]):
+        store = Watched(spark, os.path.join(scratch_dir, f"store-{k}"))
+        job(spark, scratch_dir, store)
+        assert sorted((r.order_id, r.total) for r in store.read("orders_current").collect()) == [("a", "2"), ("b", "3")]
+
+
 def test_ledger_completes_a_payment_across_its_events(spark):
     schema = (
         "id string, type string, created bigint, data struct<object: struct<id: string, amount: bigint, "
