@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwright.functions import files, money
-from feedwright.plans.orders import newest_row_per_order
+from feedwright.functions import money
+from feedwright.plans.orders import dated_orders, newest_row_per_order
 from feedwright.sinks.store import TableStore
 from feedwright.sources.feeds import snapshot_files
 from feedwright.sources.tables import read_table
@@ -79,13 +79,12 @@ def upsert_orders_incremental(spark: SparkSession, data_dir: str, store: TableSt
     first day, not from the table's state, so they are the same when days are applied again.
     """
     store = store or TableStore.for_run(spark, "upsert-orders-daily")
-    orders = read_table(spark, data_dir, "retail_orders").withColumn("snapshot_date", files.file_date("source_file"))
-    per_file = orders.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    per_day = per_file.groupBy(files.file_date("source_file").alias("snapshot_date")).agg(F.count(F.lit(1)).alias("files"))
+    orders = dated_orders(read_table(spark, data_dir, "retail_orders"), store)
+    per_day = store.read("order_files").groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("files"))
     # One step per calendar day: the loop is as long as the feed's history in days.
     for day in per_day.select("snapshot_date").orderBy(F.col("snapshot_date").asc_nulls_first()).collect():
         rows = orders.where(F.col("snapshot_date").eqNullSafe(F.lit(day.snapshot_date).cast("date")))
-        store.upsert(newest_row_per_order(rows), "orders_current", newest_row_per_order)
+        store.upsert(rows, "orders_current", newest_row_per_order)
 
     seen = orders.groupBy("order_id", "snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
     # A null day is the first; it sorts before every date.

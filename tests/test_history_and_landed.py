@@ -71,7 +71,7 @@ def test_new_rows_are_folded_once_and_dated_by_their_file(spark, scratch_dir):
             return super().upsert(batch, name, merge)
 
     _write(_orders(spark, ("a", "1", "C1", 5), ("a", "2", "C1", 6), ("b", "3", "C1", 5)), scratch_dir, "retail_orders")
-    for k, job in enumerate([orders.upsert_orders]):
+    for k, job in enumerate((orders.upsert_orders, snapshots.upsert_orders_incremental)):
         store = Watched(spark, os.path.join(scratch_dir, f"store-{k}"))
         job(spark, scratch_dir, store)
         assert sorted((r.order_id, r.total) for r in store.read("orders_current").collect()) == [("a", "2"), ("b", "3")]
