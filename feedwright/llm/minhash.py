@@ -16,7 +16,7 @@ from feedwright.llm.textarrays import mix
 
 RING = 1 << 20
 # Shingles handled at a time; each takes 4 bytes per coordinate.
-STEP = 1 << 15
+STEP = 1 << 13
 
 
 @cache

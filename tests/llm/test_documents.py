@@ -13,6 +13,8 @@ import pyarrow as pa
 import pytest
 
 from feedwright.llm import decontaminate, licenses, linededup, neardup, ngramlm, pii, quality, secrets
+from feedwright.llm.minhash import bands, signatures
+from feedwright.llm.textarrays import text_chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RANDOM = random.Random(5)
@@ -245,3 +247,16 @@ def test_shares_of_a_common_word_are_summed_one_batch_at_a_time():
     assert most < 10_000_000  # all shares together have 64 MB
     assert np.frombuffer(page["counts"][0].as_buffer(), np.int64).tolist() == [200, 200]
     assert page["filter"][0].as_py() == ngramlm.build_filter(pairs, np.full(len(pairs), 200)).tobytes()
+
+
+def test_sketching_takes_little_memory_besides_the_texts():
+    texts = pa.array([prose(500) for _ in range(700)])  # 2 MB, as in one batch
+    most = []
+    for _ in range(2):  # tables that a worker keeps are made in the first run
+        tracemalloc.start()
+        for chunk in text_chunks(texts):
+            grams, doc = neardup.chunk_shingles(chunk, 5)
+            bands(signatures(grams, doc, len(chunk), 160), 32)
+        most.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert most[1] < 24_000_000
