@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from feedwright.sources.feeds import latest_snapshots
 from jobs import job
 
 JOBS = [
@@ -41,3 +42,18 @@ def test_rank_has_no_window_over_all_rows(spark, small_dir):
     single = [line for line in plan.splitlines() if "SinglePartition" in line]
     assert single
     assert "HashAggregate(keys=[_p" in plan
+
+
+ORDER_SCHEMA = "order_id string, order_date string, venue string, total string, customer_id string, meal_plan_id string, source_file string"
+
+
+def test_current_orders_are_picked_without_shuffling_all_orders(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    # No table counts as small, as with orders of many gigabytes.
+    spark.conf.set(key, "-1")
+    try:
+        plan = _plan(latest_snapshots(spark.createDataFrame([], ORDER_SCHEMA)))
+    finally:
+        spark.conf.set(key, old)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
