@@ -81,6 +81,12 @@ def test_near_keys_are_those_of_all_pairs(spark):
     assert found == {(a, b): d for a in left for b in right if (d := edits(a, b)) <= 3}
 
 
+def test_keys_too_long_or_short_to_be_near_are_left_out(spark):
+    frame = lambda *lengths: spark.createDataFrame([("x" * n,) for n in lengths], "key string")
+    kept = venues.long_and_short_enough(frame(6, 7, 15, 23, 24, 500), frame(10, 20))
+    assert sorted(len(r.key) for r in kept.collect()) == [7, 15, 23]
+
+
 def test_orphans_take_the_nearest_unpaid_order(spark, odd_dir):
     events = reconcile._events(spark, odd_dir)
     campus = {r.intent_id: r.campus_code for r in orphans.payment_campuses(events).collect()}
