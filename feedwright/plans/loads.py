@@ -1,7 +1,7 @@
 """Loading landed feed rows into raw tables, repeatably.
 
-* Orders: only each campus's newest snapshot is loaded, into ``orders_raw``
-  partitioned by campus; loading a newer snapshot replaces that campus's partition.
+* Orders: only each campus's newest snapshot is loaded, into ``orders_raw``; loading a
+  newer snapshot replaces that campus's rows.
 * Kiosk sales and payment events: every listed non-empty file is loaded into
   ``kiosk_sales_raw`` / ``payment_events_raw`` partitioned by file day. A load rewrites
   the days it touches with every landed file of those days, so rerunning the same
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedwright.functions import files
 from feedwright.operators import integrity
 from feedwright.sinks.store import TableStore
-from feedwright.sources.feeds import latest_snapshots
+from feedwright.sources.feeds import newest_per_campus, snapshot_files
 from feedwright.sources.tables import read_table
 
 # Raw tables written by the standard load, with the landed feed each one takes.
@@ -36,12 +36,23 @@ def _listed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def _landed_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """Rows of a feed's listed files, with the file_date that each file's name gives."""
     rows = read_table(spark, data_dir, feed)
-    return rows.join(_listed_files(spark, data_dir, feed), "source_file", "left_semi")
+    # Names are read once per file, not on every row.
+    listed = _with_file_day(_listed_files(spark, data_dir, feed).distinct())
+    return rows.join(listed, "source_file").select(*rows.columns, "file_date")
 
 
 def _with_file_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("file_date", files.file_date("source_file"))
+    return rows if "file_date" in rows.columns else rows.withColumn("file_date", files.file_date("source_file"))
+
+
+def _newest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each campus's newest listed snapshot, with their campus."""
+    orders = read_table(spark, data_dir, "retail_orders")
+    listed = snapshot_files(orders).join(_listed_files(spark, data_dir, "retail_orders"), "source_file", "left_semi")
+    newest = newest_per_campus(listed).select("source_file", "campus_code")
+    return orders.join(F.broadcast(newest), "source_file").select(*orders.columns, "campus_code")
 
 
 def load_daily_feed(store: TableStore, rows: DataFrame, target: str) -> DataFrame:
@@ -55,9 +66,7 @@ def load_feeds(spark: SparkSession, data_dir: str, store: TableStore | None = No
     Feeds load one after another; a failure stops the run and earlier loads stay.
     """
     store = store or TableStore.for_run(spark, "load-feeds")
-    orders = latest_snapshots(_landed_rows(spark, data_dir, "retail_orders"))
-    orders = orders.withColumn("campus_code", files.campus_code("source_file", "retail_orders"))
-    loaded = {ORDERS_TARGET: store.replace_partitions(orders, ORDERS_TARGET, ["campus_code"])}
+    loaded = {ORDERS_TARGET: store.replace_groups(_newest_orders(spark, data_dir), ORDERS_TARGET, "campus_code")}
     for target, feed in DAILY_TARGETS:
         loaded[target] = load_daily_feed(store, _landed_rows(spark, data_dir, feed), target)
     counts = None
@@ -102,10 +111,9 @@ def reload_days(
     integrity.check_range(start, end)
     out = None
     for target, feed in DAILY_TARGETS:
-        rows = integrity.in_range(_with_file_day(_landed_rows(spark, data_dir, feed)), "file_date", start, end)
-        rows = rows.drop("file_date")
+        rows = integrity.in_range(_landed_rows(spark, data_dir, feed), "file_date", start, end)
         inside = integrity.range_condition("file_date", start, end)
-        table = store.replace_range(_with_file_day(rows), target, "file_date", inside)
+        table = store.replace_range(rows, target, "file_date", inside)
         present = integrity.in_range(table, "file_date", start, end).groupBy("file_date").agg(
             F.count(F.lit(1)).alias("rows_present")
         )

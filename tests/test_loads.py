@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -44,6 +45,34 @@ def test_load_feeds_twice_changes_nothing(spark, small_dir, scratch_dir):
     assert store.read("orders_raw").count() == sum(r[2] for r in first if r[0] == "orders_raw")
 
 
+def _land(spark, folder, snapshots):
+    """Made-up feed tables: each order snapshot has one row, and one campus has a kiosk and a payment file."""
+    daily = ["kiosk_sales_C0_2026_10_05.json", "payment_events_C0_2026_10_05.json"]
+    write = lambda rows, schema, name: spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    write([(f"of {name}", name) for name in snapshots], "order_id string, source_file string", "retail_orders")
+    for feed, name in zip(("kiosk_sales", "payment_events"), daily):
+        write([(1, name)], "id int, source_file string", feed)
+    listing = [("retail_orders", name, 9) for name in snapshots] + [(name.split("_C0")[0], name, 9) for name in daily]
+    write(listing, "feed string, file_name string, size_bytes long", "landing_files")
+
+
+def test_orders_of_many_campuses_fill_few_files_and_are_replaced_by_campus(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    first, second = os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "second")
+    old = [f"retail_orders_C{n}_2026_10_05.csv" for n in range(60)]
+    new = ["retail_orders_C7_2026_10_05.csv", "retail_orders_C7_2026_10_06.csv", "retail_orders_C99_2026_10_06.csv", "no campus.csv"]
+    _land(spark, first, [*old, "nameless.csv"])
+    _land(spark, second, new)
+    loads.load_feeds(spark, first, store)
+    assert len(store.read("orders_raw").inputFiles()) < 20
+    for _ in range(2):
+        loads.load_feeds(spark, second, store)
+        found = sorted((r.order_id, r.source_file, r.campus_code) for r in store.read("orders_raw").collect() if r.campus_code)
+        names = [name for name in old if "_C7_" not in name] + new[1:3]
+        assert found == sorted((f"of {name}", name, name.split("_")[2]) for name in names)
+        assert [r.source_file for r in store.read("orders_raw").where("campus_code IS NULL").collect()] == ["no campus.csv"]
+
+
 def test_upsert_is_idempotent(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     batch = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v long")
